@@ -96,3 +96,13 @@ def _raise(q: StreamingQuery) -> None:
     err = q.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
+
+
+def slice_by_value(df: DataFrame, column: str, slices: int) -> DataFrame:
+    """Add `_batch`: `slices` equal-width ranges of a numeric column, numbered
+    in its order (one small aggregate finds the bounds)."""
+    lo, hi = df.agg(F.min(column), F.max(column)).first()
+    if lo is None:
+        return df.withColumn("_batch", F.lit(0))
+    width = max(1, -(-(hi - lo + 1) // slices))
+    return df.withColumn("_batch", F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("int"))
