@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "URL_PATTERN", "full_repo", "repo_owner", "repo_short_name", "utc_date", "utc_hour",
     "day_part", "dotted_extension", "word_extension", "revert_depth", "name_id",
-    "day_label", "epoch_seconds",
+    "day_label", "epoch_seconds", "commit_time", "author_time", "author_name", "committer_name",
 ]
 
 # <scheme>://<host>/repos/<owner>/<name>/commits/<sha>, every part non-empty.
@@ -108,3 +108,22 @@ def name_id(name) -> Column:
     h = F.md5(F.encode(first, "UTF-8"))
     high = F.concat(F.substring(h, 1, 12), F.lit("3"), F.substring(h, 14, 3))
     return F.conv(high, 16, -10).cast("bigint")
+
+
+def commit_time() -> Column:
+    """Commit time: `commit.committer.date`."""
+    return F.col("commit.committer.date")
+
+
+def author_time() -> Column:
+    return F.col("commit.author.date")
+
+
+def author_name() -> Column:
+    """Author name as stored: `commit.author.name`."""
+    return F.col("commit.author.name")
+
+
+def committer_name() -> Column:
+    """Committer name as stored: `commit.committer.name`."""
+    return F.col("commit.committer.name")

@@ -15,15 +15,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from commitscope.functions.columns import (
-    day_part, dotted_extension, full_repo, repo_owner, repo_short_name, revert_depth,
-    utc_date, utc_hour, word_extension,
+    author_name, author_time, commit_time, committer_name, day_part, dotted_extension, full_repo,
+    repo_owner, repo_short_name, revert_depth, utc_date, utc_hour, word_extension,
 )
 from commitscope.operators.ordered import position_within, previous_within
 
-COMMITTED = F.col("commit.committer.date")
-AUTHORED = F.col("commit.author.date")
-AUTHOR = F.col("commit.author.name")
-COMMITTER = F.col("commit.committer.name")
 UTC = dt.timezone.utc
 
 
@@ -38,8 +34,8 @@ def conform_commits(raw: DataFrame, observation: Observation | None = None) -> D
         "sha", "url",
         full_repo("url").alias("repo"), repo_owner("url").alias("owner"),
         repo_short_name("url").alias("short_repo"),
-        COMMITTED.alias("committed_at"), AUTHORED.alias("authored_at"),
-        AUTHOR.alias("author_name"), COMMITTER.alias("committer_name"),
+        commit_time().alias("committed_at"), author_time().alias("authored_at"),
+        author_name().alias("author_name"), committer_name().alias("committer_name"),
         F.col("stats.additions").alias("additions"), F.col("stats.deletions").alias("deletions"),
         F.col("stats.total").alias("total"),
         F.size("files").cast("bigint").alias("n_files"),
@@ -62,7 +58,7 @@ def file_changes(raw: DataFrame, fields: Iterable[str] = FILE_FIELDS) -> DataFra
     """
     fields = list(fields)
     zipped = F.arrays_zip(*[F.col(f"files.{f}").alias(f) for f in fields])
-    return raw.select("sha", full_repo("url").alias("repo"), COMMITTED.alias("committed_at"),
+    return raw.select("sha", full_repo("url").alias("repo"), commit_time().alias("committed_at"),
                       F.posexplode(zipped).alias("file_pos", "f")) \
         .select("sha", "repo", "committed_at", "file_pos", *[F.col(f"f.{f}").alias(f) for f in fields])
 
@@ -92,7 +88,7 @@ def _names_filter(df: DataFrame, column: Column, names) -> DataFrame:
 
 def commits_by_committers(raw: DataFrame, names) -> DataFrame:
     """Commits of the given committer names (exact match), oldest first."""
-    rows = raw.select(COMMITTER.alias("committer"), "sha", COMMITTED.alias("timestamp"))
+    rows = raw.select(committer_name().alias("committer"), "sha", commit_time().alias("timestamp"))
     return _names_filter(rows, F.col("committer"), names).orderBy("timestamp", "sha")
 
 
@@ -100,12 +96,12 @@ def commit_age(raw: DataFrame, snapshot: dt.datetime = dt.datetime(2019, 10, 10,
                ) -> DataFrame:
     """Seconds from commit time to a snapshot instant (negative if later)."""
     snap = int(snapshot.timestamp())
-    return raw.select("sha", "url", COMMITTED.alias("committed_at"),
-                      (F.lit(snap).cast("bigint") - F.unix_seconds(COMMITTED)).alias("age"))
+    return raw.select("sha", "url", commit_time().alias("committed_at"),
+                      (F.lit(snap).cast("bigint") - F.unix_seconds(commit_time())).alias("age"))
 
 
 def _time_diff() -> Column:
-    return F.unix_seconds(COMMITTED) - F.unix_seconds(AUTHORED)
+    return F.unix_seconds(commit_time()) - F.unix_seconds(author_time())
 
 
 def commit_time_diff(raw: DataFrame) -> DataFrame:
@@ -118,7 +114,7 @@ def sample_commits(raw: DataFrame, fraction: float = 0.1, seed: int = 42) -> Dat
     decision and the sample does not depend on partitioning."""
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col("sha")))
     u = F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
-    return raw.where(u < F.lit(float(fraction))).select("sha", "url", COMMITTED.alias("committed_at"))
+    return raw.where(u < F.lit(float(fraction))).select("sha", "url", commit_time().alias("committed_at"))
 
 
 def commit_count(raw: DataFrame) -> DataFrame:
@@ -133,7 +129,7 @@ def extension_counts(raw: DataFrame) -> DataFrame:
 
 def author_stats(raw: DataFrame, authors) -> DataFrame:
     """Summed stats per listed author name; missing stats count as 0."""
-    rows = raw.select(AUTHOR.alias("author"), "stats")
+    rows = raw.select(author_name().alias("author"), "stats")
     rows = _names_filter(rows, F.col("author"), authors)
     return rows.groupBy("author").agg(*[F.sum(F.coalesce(F.col(f"stats.{c}"), F.lit(0))).alias(c)
                                         for c in ("total", "additions", "deletions")])
@@ -143,7 +139,7 @@ def revert_streaks(raw: DataFrame) -> DataFrame:
     """Per author: the deepest revert chain in one message and how many
     messages reach it (0 when the deepest is 0)."""
     msgs = raw.where(F.col("commit.message").startswith("Revert")) \
-        .select(AUTHOR.alias("author"), revert_depth(F.col("commit.message")).alias("streak"))
+        .select(author_name().alias("author"), revert_depth(F.col("commit.message")).alias("streak"))
     per = msgs.groupBy("author", "streak").agg(F.count(F.lit(1)).alias("n"))
     best = per.groupBy("author").agg(F.max(F.struct("streak", "n")).alias("b"))
     return best.select("author", F.col("b.streak").alias("longest"),
@@ -152,7 +148,7 @@ def revert_streaks(raw: DataFrame) -> DataFrame:
 
 
 def repo_contributors(raw: DataFrame) -> DataFrame:
-    rows = raw.select(repo_short_name("url").alias("repo"), COMMITTER.alias("committer")) \
+    rows = raw.select(repo_short_name("url").alias("repo"), committer_name().alias("committer")) \
         .where(F.col("repo").isNotNull())
     return rows.groupBy("repo").agg(F.count(F.lit(1)).alias("commits"),
                                     F.array_sort(F.collect_set("committer")).alias("committers"))
@@ -171,7 +167,7 @@ def latest_files(raw: DataFrame) -> DataFrame:
 def _files_with_short_repo(raw: DataFrame, fields=FILE_FIELDS) -> DataFrame:
     fields = list(fields)
     zipped = F.arrays_zip(*[F.col(f"files.{f}").alias(f) for f in fields])
-    return raw.select("sha", repo_short_name("url").alias("short_repo"), COMMITTED.alias("committed_at"),
+    return raw.select("sha", repo_short_name("url").alias("short_repo"), commit_time().alias("committed_at"),
                       F.posexplode(zipped).alias("file_pos", "f")) \
         .where(F.col("short_repo").isNotNull()) \
         .select("sha", "short_repo", "committed_at", "file_pos", *[F.col(f"f.{f}").alias(f) for f in fields])
@@ -189,7 +185,7 @@ def file_history(raw: DataFrame, repo: str = "lattice") -> DataFrame:
 
 
 def committer_repo_stats(raw: DataFrame) -> DataFrame:
-    rows = raw.select(COMMITTER.alias("committer"), repo_short_name("url").alias("repo"), "stats") \
+    rows = raw.select(committer_name().alias("committer"), repo_short_name("url").alias("repo"), "stats") \
         .where(F.col("repo").isNotNull())
     return rows.groupBy("committer", "repo").agg(
         F.sum("stats.total").alias("total"), F.sum("stats.additions").alias("additions"),
@@ -198,7 +194,7 @@ def committer_repo_stats(raw: DataFrame) -> DataFrame:
 
 def weekly_commits(raw: DataFrame) -> DataFrame:
     """Commits per short repo, ISO week and calendar year of the same day."""
-    d = utc_date(COMMITTED)
+    d = utc_date(commit_time())
     rows = raw.select(repo_short_name("url").alias("repository"),
                       F.weekofyear(d).cast("int").alias("week"), F.year(d).cast("int").alias("year")) \
         .where(F.col("repository").isNotNull())
@@ -208,7 +204,7 @@ def weekly_commits(raw: DataFrame) -> DataFrame:
 
 def weekday_commits(raw: DataFrame) -> DataFrame:
     """Commits per weekday, Sunday 1 to Saturday 7 (UTC)."""
-    return raw.select(F.dayofweek(utc_date(COMMITTED)).cast("int").alias("day")) \
+    return raw.select(F.dayofweek(utc_date(commit_time())).cast("int").alias("day")) \
         .groupBy("day").agg(F.count(F.lit(1)).alias("commits_per_day"))
 
 
@@ -217,7 +213,7 @@ def repo_commits_in_year(raw: DataFrame, year: int = 2019) -> DataFrame:
     a half-open time range, which the scan can use to skip row groups."""
     lo = dt.datetime(year, 1, 1, tzinfo=UTC)
     hi = dt.datetime(year + 1, 1, 1, tzinfo=UTC)
-    rows = raw.where((COMMITTED >= F.lit(lo)) & (COMMITTED < F.lit(hi))) \
+    rows = raw.where((commit_time() >= F.lit(lo)) & (commit_time() < F.lit(hi))) \
         .select(full_repo("url").alias("repo")).where(F.col("repo").isNotNull())
     return rows.groupBy("repo").agg(F.count(F.lit(1)).alias("commits"))
 
@@ -243,13 +239,13 @@ def peak_hour(raw: DataFrame) -> DataFrame:
     """The UTC hour with the most changed `.js` files; hours with commits but
     no such file count 0; ties to the smaller hour."""
     js = F.size(F.filter(F.col("files.filename"), lambda n: n.endswith(".js")))
-    per = raw.select(utc_hour(COMMITTED).alias("hour"), js.alias("n")) \
+    per = raw.select(utc_hour(commit_time()).alias("hour"), js.alias("n")) \
         .groupBy("hour").agg(F.sum("n").cast("bigint").alias("files"))
     return per.orderBy(F.desc("files"), F.asc("hour")).limit(1)
 
 
 def top_author(raw: DataFrame, repo: str = "nimbus-works/lattice") -> DataFrame:
-    rows = raw.where(full_repo("url") == repo).select(AUTHOR.alias("author"))
+    rows = raw.where(full_repo("url") == repo).select(author_name().alias("author"))
     return rows.groupBy("author").agg(F.count(F.lit(1)).alias("commits")) \
         .orderBy(F.desc("commits"), F.asc("author")).limit(1)
 
@@ -262,7 +258,7 @@ def top_file_formats(raw: DataFrame, k: int = 5) -> DataFrame:
 
 
 def busiest_day_part(raw: DataFrame) -> DataFrame:
-    rows = raw.select(day_part(utc_hour(COMMITTED)).alias("part"))
+    rows = raw.select(day_part(utc_hour(commit_time())).alias("part"))
     return rows.groupBy("part").agg(F.count(F.lit(1)).alias("commits")) \
         .orderBy(F.desc("commits"), F.asc("part")).limit(1)
 
@@ -271,7 +267,7 @@ def exclusive_roles(raw: DataFrame) -> DataFrame:
     """Names that are authors or repository owners but not both: one shuffle
     on the name, keeping names seen in a single role."""
     roles = raw.select(F.explode(F.array(
-        F.struct(AUTHOR.alias("name"), F.lit("author").alias("role")),
+        F.struct(author_name().alias("name"), F.lit("author").alias("role")),
         F.struct(repo_owner("url").alias("name"), F.lit("owner").alias("role")))).alias("r")) \
         .select("r.name", "r.role").where(F.col("name").isNotNull())
     return roles.groupBy("name").agg(F.min("role").alias("lo"), F.max("role").alias("hi")) \
@@ -281,7 +277,7 @@ def exclusive_roles(raw: DataFrame) -> DataFrame:
 def author_ranking(raw: DataFrame) -> DataFrame:
     """0-based rank of author names by commits (descending), then the
     lower-cased name, then the name; no shared ranks."""
-    counts = raw.groupBy(AUTHOR.alias("author")).agg(F.count(F.lit(1)).alias("commits"))
+    counts = raw.groupBy(author_name().alias("author")).agg(F.count(F.lit(1)).alias("commits"))
     ranked = position_within(counts, [], [F.desc("commits"), F.lower(F.col("author")).asc(),
                                           F.col("author").asc()], name="rank")
     return ranked.select(F.col("rank").cast("bigint").alias("rank"), "author", "commits")
@@ -290,8 +286,8 @@ def author_ranking(raw: DataFrame) -> DataFrame:
 def commit_gaps(raw: DataFrame, committer: str | None = None) -> DataFrame:
     """Per committer, calendar days (UTC) since their previous commit in
     (time, sha) order; 0 for the first."""
-    rows = raw.select(COMMITTER.alias("name"), COMMITTED.alias("date"), "sha",
-                      utc_date(COMMITTED).alias("_day"))
+    rows = raw.select(committer_name().alias("name"), commit_time().alias("date"), "sha",
+                      utc_date(commit_time()).alias("_day"))
     if committer is not None:
         rows = rows.where(F.col("name") == committer)
     prev = previous_within(rows, ["name"], ["date", "sha"], "_day", "_prev_day")

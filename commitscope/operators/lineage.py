@@ -13,11 +13,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitscope.functions.columns import full_repo, name_id
+from commitscope.functions.columns import commit_time, committer_name, full_repo, name_id
 from commitscope.session import checkpoint_root
 
-COMMITTED = F.col("commit.committer.date")
-COMMITTER = F.col("commit.committer.name")
 
 
 def branch_points(raw: DataFrame) -> DataFrame:
@@ -43,7 +41,7 @@ def fork_points(raw: DataFrame) -> DataFrame:
         .select(F.col("sha").alias("parent_sha"), full_repo("url").alias("repo_name")) \
         .where(F.col("repo_name").isNotNull())
     child = raw.select(F.col("sha").alias("child_sha"), full_repo("url").alias("child_repo_name"),
-                       COMMITTED.alias("child_ts"), F.explode("parents.sha").alias("parent_sha")) \
+                       commit_time().alias("child_ts"), F.explode("parents.sha").alias("parent_sha")) \
         .where(F.col("child_repo_name").isNotNull())
     links = child.join(parent, "parent_sha").where(F.col("repo_name") != F.col("child_repo_name"))
     best = links.groupBy("repo_name", "child_repo_name").agg(
@@ -55,7 +53,7 @@ def fork_points(raw: DataFrame) -> DataFrame:
 def graph_vertices(raw: DataFrame) -> DataFrame:
     """Distinct committer names (`developer`) and full repositories
     (`repository`) with their 64-bit name ids."""
-    names = raw.select(COMMITTER.alias("name"), F.lit("developer").alias("kind"))
+    names = raw.select(committer_name().alias("name"), F.lit("developer").alias("kind"))
     repos = raw.select(full_repo("url").alias("name"), F.lit("repository").alias("kind"))
     v = names.unionByName(repos).where(F.col("name").isNotNull()).distinct()
     return v.select(name_id("name").alias("id"), "name", "kind")
@@ -63,7 +61,7 @@ def graph_vertices(raw: DataFrame) -> DataFrame:
 
 def graph_edges(raw: DataFrame, bidirectional: bool = False) -> DataFrame:
     """One edge per (repository, committer) pair, repository to developer."""
-    pairs = raw.select(full_repo("url").alias("r"), COMMITTER.alias("c")) \
+    pairs = raw.select(full_repo("url").alias("r"), committer_name().alias("c")) \
         .where(F.col("r").isNotNull() & F.col("c").isNotNull()).distinct()
     e = pairs.select(name_id("r").alias("src"), name_id("c").alias("dst"), F.lit("edge").alias("attr"))
     if bidirectional:

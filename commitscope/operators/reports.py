@@ -13,22 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitscope.functions.columns import dotted_extension, full_repo, utc_date
+from commitscope.functions.columns import (
+    commit_time, committer_name, dotted_extension, full_repo, utc_date,
+)
 from commitscope.operators.commits import file_changes
 from commitscope.operators.lineage import fork_points
 
-COMMITTED = F.col("commit.committer.date")
-COMMITTER = F.col("commit.committer.name")
 
 
 def developer_profiles(raw: DataFrame) -> DataFrame:
     """Per committer name: commits, distinct repositories, first and last
     commit, added and deleted lines, reverts and distinct active UTC days."""
-    rows = raw.select(COMMITTER.alias("committer"), full_repo("url").alias("repo"), COMMITTED.alias("ts"),
+    rows = raw.select(committer_name().alias("committer"), full_repo("url").alias("repo"), commit_time().alias("ts"),
                       F.coalesce(F.col("stats.additions"), F.lit(0)).alias("a"),
                       F.coalesce(F.col("stats.deletions"), F.lit(0)).alias("d"),
                       F.col("commit.message").startswith("Revert").alias("rv"),
-                      utc_date(COMMITTED).alias("day")).where(F.col("committer").isNotNull())
+                      utc_date(commit_time()).alias("day")).where(F.col("committer").isNotNull())
     return rows.groupBy("committer").agg(
         F.count(F.lit(1)).alias("commits"), F.countDistinct("repo").alias("repos"),
         F.min("ts").alias("first_commit"), F.max("ts").alias("last_commit"),
@@ -40,7 +40,7 @@ def repo_activity_report(raw: DataFrame) -> DataFrame:
     """Per full repository: commits, committers, named file changes and
     their summed changes, time span, the most changed extension (ties to
     the smaller) and the number of fork links it takes part in."""
-    commits = raw.select(full_repo("url").alias("repo"), COMMITTER.alias("c"), COMMITTED.alias("ts")) \
+    commits = raw.select(full_repo("url").alias("repo"), committer_name().alias("c"), commit_time().alias("ts")) \
         .where(F.col("repo").isNotNull()) \
         .groupBy("repo").agg(F.count(F.lit(1)).alias("commits"), F.countDistinct("c").alias("committers"),
                              F.min("ts").alias("first_commit"), F.max("ts").alias("last_commit"))
@@ -65,7 +65,7 @@ def repo_activity_report(raw: DataFrame) -> DataFrame:
 def approx_committers_per_repo(raw: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per full repository: exact commits and an HLL estimate of distinct
     committer names (relative error about 1.04 / 2^(lg_k/2))."""
-    rows = raw.select(full_repo("url").alias("repo"), COMMITTER.alias("c")).where(F.col("repo").isNotNull())
+    rows = raw.select(full_repo("url").alias("repo"), committer_name().alias("c")).where(F.col("repo").isNotNull())
     return rows.groupBy("repo").agg(
         F.count(F.lit(1)).alias("commits"),
         F.hll_sketch_estimate(F.hll_sketch_agg("c", lg_k)).cast("double").alias("committers_estimate"))

@@ -14,18 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitscope.functions.columns import day_label, full_repo, utc_date
+from commitscope.functions.columns import (
+    commit_time, committer_name, day_label, full_repo, utc_date,
+)
 from commitscope.operators.ordered import next_match_within, position_within
 
-COMMITTED = F.col("commit.committer.date")
-COMMITTER = F.col("commit.committer.name")
 
 
 def commit_side(raw: DataFrame) -> DataFrame:
     """Commit columns of the interval join, with a top-level event time
     (`committed_at`) on which a stream can set its watermark."""
     extra = [F.col("_java_changes")] if "_java_changes" in raw.columns else []
-    return raw.select("sha", full_repo("url").alias("repo"), COMMITTED.alias("committed_at"), *extra)
+    return raw.select("sha", full_repo("url").alias("repo"), commit_time().alias("committed_at"), *extra)
 
 
 def interval_join(commits: DataFrame, geo: DataFrame, before: str = "60 minutes",
@@ -86,8 +86,8 @@ def sliding_commit_sizes(commits: DataFrame, ts: str = "committed_at", threshold
 
 def commit_rows(raw: DataFrame) -> DataFrame:
     """The columns the window operators use, with a top-level event time."""
-    return raw.select("sha", full_repo("url").alias("repo"), COMMITTED.alias("committed_at"),
-                      COMMITTER.alias("committer"), F.col("stats.total").alias("total"))
+    return raw.select("sha", full_repo("url").alias("repo"), commit_time().alias("committed_at"),
+                      committer_name().alias("committer"), F.col("stats.total").alias("total"))
 
 
 def daily_repo_summary(commits: DataFrame, min_commits: int = 20, max_committers: int = 2,
@@ -156,7 +156,7 @@ def file_events(raw: DataFrame) -> DataFrame:
     """Named file elements with a status and a repository, as events keyed by
     (repository, filename) in (time, sha, position) order."""
     zipped = F.arrays_zip(F.col("files.filename").alias("filename"), F.col("files.status").alias("status"))
-    ev = raw.select(full_repo("url").alias("repository"), COMMITTED.alias("ts"), "sha",
+    ev = raw.select(full_repo("url").alias("repository"), commit_time().alias("ts"), "sha",
                     F.posexplode(zipped).alias("file_pos", "f")) \
         .select("repository", "ts", "sha", "file_pos", "f.filename", "f.status")
     return ev.where(F.col("repository").isNotNull() & F.col("filename").isNotNull() & F.col("status").isNotNull())
