@@ -23,7 +23,11 @@ from commitscope.streaming.replay import (
 )
 
 DELAY = "30 days"
-SLICES = 3
+# Arrivals per replay.  One arrival of the whole table, then the end-of-input
+# arrival, loses nothing however far out of time order the table is stored;
+# more arrivals mimic a live stream, where rows later than `delay` behind the
+# newest row already seen may be dropped.
+SLICES = 1
 
 
 def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: str,
@@ -53,12 +57,13 @@ def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: st
     return spark.read.schema(schema["out"]).parquet(sink)
 
 
-def daily_commits(spark, root, delay: str = DELAY):
+def daily_commits(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Commits per UTC day, each day emitted once when the watermark closes it."""
     def build(s):
         rows = win.commit_rows(s["commits"]).withWatermark("committed_at", delay)
         return win.daily_commits(rows)
-    out = run_replayed(spark, "daily_commits", {"commits": "repo_commits"}, root, build, True)
+    out = run_replayed(spark, "daily_commits", {"commits": "repo_commits"}, root, build, True,
+                       slices=slices)
     return out.where(F.col("window_start") < F.lit(_end_start()))
 
 
@@ -67,24 +72,27 @@ def _end_start():
     return END_TIME.replace(year=END_TIME.year - 1)
 
 
-def sliding_commit_sizes(spark, root, delay: str = DELAY):
+def sliding_commit_sizes(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Large and small commits per 48-hour window sliding by 12 hours."""
     def build(s):
         rows = win.commit_rows(s["commits"]).withWatermark("committed_at", delay)
         return win.sliding_commit_sizes(rows)
-    out = run_replayed(spark, "sliding_commit_sizes", {"commits": "repo_commits"}, root, build, True)
+    out = run_replayed(spark, "sliding_commit_sizes", {"commits": "repo_commits"}, root, build, True,
+                       slices=slices)
     return out.where(F.col("window_start") < F.lit(_end_start()))
 
 
-def daily_repo_summary(spark, root, delay: str = DELAY, min_commits: int = 20, max_committers: int = 2):
+def daily_repo_summary(spark, root, delay: str = DELAY, min_commits: int = 20, max_committers: int = 2,
+                       slices: int = SLICES):
     """Per repository and UTC day, emitted once the day closes."""
     def build(s):
         rows = win.commit_rows(s["commits"]).withWatermark("committed_at", delay)
         return win.daily_repo_summary(rows, min_commits, max_committers)
-    return run_replayed(spark, "daily_repo_summary", {"commits": "repo_commits"}, root, build, True)
+    return run_replayed(spark, "daily_repo_summary", {"commits": "repo_commits"}, root, build, True,
+                       slices=slices)
 
 
-def commit_geo_join(spark, root, delay: str = DELAY):
+def commit_geo_join(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Stream-stream interval join of commits and geo events; join state is
     bounded by the watermarks and the time range."""
     def build(s):
@@ -92,47 +100,51 @@ def commit_geo_join(spark, root, delay: str = DELAY):
         g = s["geo"].withWatermark("created_at", delay)
         return win.interval_join(c, g)
     out = run_replayed(spark, "commit_geo_join", {"commits": "repo_commits", "geo": "commit_geo"}, root,
-                       build, False)
+                       build, False, slices=slices)
     return out.where(F.col("sha") != END_SHA)
 
 
-def weekly_changes_by_continent(spark, root, delay: str = DELAY):
+def weekly_changes_by_continent(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Interval join, then 7-day windows on commit time, in one streaming query."""
     def build(s):
         c = win.commit_side(win.java_changes(s["commits"])).withWatermark("committed_at", delay)
         g = s["geo"].withWatermark("created_at", delay)
         return win.weekly_changes_by_continent(win.interval_join(c, g))
     out = run_replayed(spark, "weekly_changes_by_continent", {"commits": "repo_commits", "geo": "commit_geo"},
-                       root, build, True)
+                       root, build, True, slices=slices)
     return out.where(F.col("window_start") < F.lit(_end_start()))
 
 
-def running_extension_counts(spark, root):
+def running_extension_counts(spark, root, slices: int = SLICES):
     """Running count per extension, one row per `.java` / `.scala` file."""
     def build(s):
         return stateful.running_extension_counts(win.suffix_files(s["commits"], win.JAVA_SCALA))
-    return run_replayed(spark, "running_extension_counts", {"commits": "repo_commits"}, root, build, False)
+    return run_replayed(spark, "running_extension_counts", {"commits": "repo_commits"}, root, build, False,
+                       slices=slices)
 
 
-def running_status_changes(spark, root):
+def running_status_changes(spark, root, slices: int = SLICES):
     """Running changes per (extension, status), one row per `.js` / `.py` file."""
     def build(s):
         return stateful.running_status_changes(win.suffix_files(s["commits"], win.JS_PY))
-    return run_replayed(spark, "running_status_changes", {"commits": "repo_commits"}, root, build, False)
+    return run_replayed(spark, "running_status_changes", {"commits": "repo_commits"}, root, build, False,
+                       slices=slices)
 
 
-def added_then_removed(spark, root, delay: str = DELAY):
+def added_then_removed(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Files added then removed within a day, settled as the watermark passes."""
     def build(s):
         return stateful.added_then_removed(win.file_events(s["commits"]), delay)
-    out = run_replayed(spark, "added_then_removed", {"commits": "repo_commits"}, root, build, True)
+    out = run_replayed(spark, "added_then_removed", {"commits": "repo_commits"}, root, build, True,
+                       slices=slices)
     return out.where(F.col("added_at") < F.lit(_end_start()))
 
 
-def stream_commit_geo(spark, root, delay: str = DELAY):
+def stream_commit_geo(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Geo events appended once each: exact repeats are dropped with state
     bounded by the watermark on `created_at`."""
     def build(s):
         g = s["geo"].select("sha", "created_at", "continent").withWatermark("created_at", delay)
         return g.dropDuplicates(["sha", "created_at", "continent"])
-    return run_replayed(spark, "stream_commit_geo", {"geo": "commit_geo"}, root, build, False)
+    return run_replayed(spark, "stream_commit_geo", {"geo": "commit_geo"}, root, build, False,
+                        slices=slices)

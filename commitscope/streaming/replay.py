@@ -72,7 +72,7 @@ def replay(sources: dict[str, tuple[DataFrame, str]], start: Callable[[], Stream
 
     `sources` maps a name to (frame with `_stored`, source folder).  Slice i
     of every source is written before run i; the end markers, if any, form
-    one more arrival.  `start` starts the query (with the availableNow
+    one more arrival, and the query is started a last time after it.  `start` starts the query (with the availableNow
     trigger and a fixed checkpoint) and returns it.
     """
     numbered = {k: (slice_numbers(df, slices), folder) for k, (df, folder) in sources.items()}
@@ -84,12 +84,14 @@ def replay(sources: dict[str, tuple[DataFrame, str]], start: Callable[[], Stream
         q = start()
         q.awaitTermination()
         _raise(q)
+    # a last start from the checkpoint: with end markers it closes the open
+    # windows; without, it must find nothing new and write nothing twice
     if markers:
         for k, m in markers.items():
             m.select(*sources[k][0].columns).write.mode("error").parquet(f"{sources[k][1]}/arrival-end")
-        q = start()
-        q.awaitTermination()
-        _raise(q)
+    q = start()
+    q.awaitTermination()
+    _raise(q)
 
 
 def _raise(q: StreamingQuery) -> None:
