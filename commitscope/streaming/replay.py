@@ -75,15 +75,23 @@ def replay(sources: dict[str, tuple[DataFrame, str]], start: Callable[[], Stream
     one more arrival, and the query is started a last time after it.  `start` starts the query (with the availableNow
     trigger and a fixed checkpoint) and returns it.
     """
-    numbered = {k: (slice_numbers(df, slices), folder) for k, (df, folder) in sources.items()}
-    batches = sorted({r[0] for df, _ in numbered.values()
-                      for r in df.select("_batch").distinct().collect()})
-    for b in batches:
-        for k, (df, folder) in numbered.items():
-            df.where(F.col("_batch") == b).drop("_batch").write.mode("error").parquet(f"{folder}/arrival-{b:06d}")
+    if slices <= 1:
+        for df, folder in sources.values():
+            df.write.mode("error").parquet(f"{folder}/arrival-000000")
         q = start()
         q.awaitTermination()
         _raise(q)
+    else:
+        numbered = {k: (slice_numbers(df, slices), folder) for k, (df, folder) in sources.items()}
+        batches = sorted({r[0] for df, _ in numbered.values()
+                          for r in df.select("_batch").distinct().collect()})
+        for b in batches:
+            for df, folder in numbered.values():
+                df.where(F.col("_batch") == b).drop("_batch").write.mode("error") \
+                    .parquet(f"{folder}/arrival-{b:06d}")
+            q = start()
+            q.awaitTermination()
+            _raise(q)
     # a last start from the checkpoint: with end markers it closes the open
     # windows; without, it must find nothing new and write nothing twice
     if markers:
