@@ -14,15 +14,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitscope.operators import windows as win
 from commitscope.session import job_folder
 from commitscope.sources.tables import read_table
-from commitscope.streaming import stateful
+from commitscope.streaming import queries as sq
 from commitscope.streaming.replay import (
     END_SHA, commit_end_marker, geo_end_marker, replay, stored_order,
 )
 
-DELAY = "30 days"
+DELAY = sq.DELAY
 # Arrivals per replay.  One arrival of the whole table, then the end-of-input
 # arrival, loses nothing however far out of time order the table is stored;
 # more arrivals mimic a live stream, where rows later than `delay` behind the
@@ -46,8 +45,7 @@ def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: st
                    for k in tables}
         out = build(streams)
         schema["out"] = out.schema
-        return out.writeStream.format("parquet").option("path", sink) \
-            .option("checkpointLocation", ckpt).outputMode(mode).trigger(availableNow=True).start()
+        return sq.start_file_sink(out, sink, ckpt, mode, available_now=True)
 
     markers = None
     if end_markers:
@@ -60,8 +58,7 @@ def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: st
 def daily_commits(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Commits per UTC day, each day emitted once when the watermark closes it."""
     def build(s):
-        rows = win.commit_rows(s["commits"]).withWatermark("committed_at", delay)
-        return win.daily_commits(rows)
+        return sq.daily_commits(s["commits"], delay)
     out = run_replayed(spark, "daily_commits", {"commits": "repo_commits"}, root, build, True,
                        slices=slices)
     return out.where(F.col("window_start") < F.lit(_end_start()))
@@ -75,8 +72,7 @@ def _end_start():
 def sliding_commit_sizes(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Large and small commits per 48-hour window sliding by 12 hours."""
     def build(s):
-        rows = win.commit_rows(s["commits"]).withWatermark("committed_at", delay)
-        return win.sliding_commit_sizes(rows)
+        return sq.sliding_commit_sizes(s["commits"], delay)
     out = run_replayed(spark, "sliding_commit_sizes", {"commits": "repo_commits"}, root, build, True,
                        slices=slices)
     return out.where(F.col("window_start") < F.lit(_end_start()))
@@ -86,8 +82,7 @@ def daily_repo_summary(spark, root, delay: str = DELAY, min_commits: int = 20, m
                        slices: int = SLICES):
     """Per repository and UTC day, emitted once the day closes."""
     def build(s):
-        rows = win.commit_rows(s["commits"]).withWatermark("committed_at", delay)
-        return win.daily_repo_summary(rows, min_commits, max_committers)
+        return sq.daily_repo_summary(s["commits"], delay, min_commits, max_committers)
     return run_replayed(spark, "daily_repo_summary", {"commits": "repo_commits"}, root, build, True,
                        slices=slices)
 
@@ -96,9 +91,7 @@ def commit_geo_join(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Stream-stream interval join of commits and geo events; join state is
     bounded by the watermarks and the time range."""
     def build(s):
-        c = win.commit_side(s["commits"]).withWatermark("committed_at", delay)
-        g = s["geo"].withWatermark("created_at", delay)
-        return win.interval_join(c, g)
+        return sq.commit_geo_join(s["commits"], s["geo"], delay)
     out = run_replayed(spark, "commit_geo_join", {"commits": "repo_commits", "geo": "commit_geo"}, root,
                        build, False, slices=slices)
     return out.where(F.col("sha") != END_SHA)
@@ -107,9 +100,7 @@ def commit_geo_join(spark, root, delay: str = DELAY, slices: int = SLICES):
 def weekly_changes_by_continent(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Interval join, then 7-day windows on commit time, in one streaming query."""
     def build(s):
-        c = win.commit_side(win.java_changes(s["commits"])).withWatermark("committed_at", delay)
-        g = s["geo"].withWatermark("created_at", delay)
-        return win.weekly_changes_by_continent(win.interval_join(c, g))
+        return sq.weekly_changes_by_continent(s["commits"], s["geo"], delay)
     out = run_replayed(spark, "weekly_changes_by_continent", {"commits": "repo_commits", "geo": "commit_geo"},
                        root, build, True, slices=slices)
     return out.where(F.col("window_start") < F.lit(_end_start()))
@@ -118,7 +109,7 @@ def weekly_changes_by_continent(spark, root, delay: str = DELAY, slices: int = S
 def running_extension_counts(spark, root, slices: int = SLICES):
     """Running count per extension, one row per `.java` / `.scala` file."""
     def build(s):
-        return stateful.running_extension_counts(win.suffix_files(s["commits"], win.JAVA_SCALA))
+        return sq.running_extension_counts(s["commits"])
     return run_replayed(spark, "running_extension_counts", {"commits": "repo_commits"}, root, build, False,
                        slices=slices)
 
@@ -126,7 +117,7 @@ def running_extension_counts(spark, root, slices: int = SLICES):
 def running_status_changes(spark, root, slices: int = SLICES):
     """Running changes per (extension, status), one row per `.js` / `.py` file."""
     def build(s):
-        return stateful.running_status_changes(win.suffix_files(s["commits"], win.JS_PY))
+        return sq.running_status_changes(s["commits"])
     return run_replayed(spark, "running_status_changes", {"commits": "repo_commits"}, root, build, False,
                        slices=slices)
 
@@ -134,7 +125,7 @@ def running_status_changes(spark, root, slices: int = SLICES):
 def added_then_removed(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Files added then removed within a day, settled as the watermark passes."""
     def build(s):
-        return stateful.added_then_removed(win.file_events(s["commits"]), delay)
+        return sq.added_then_removed(s["commits"], delay)
     out = run_replayed(spark, "added_then_removed", {"commits": "repo_commits"}, root, build, True,
                        slices=slices)
     return out.where(F.col("added_at") < F.lit(_end_start()))
@@ -144,7 +135,6 @@ def stream_commit_geo(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Geo events appended once each: exact repeats are dropped with state
     bounded by the watermark on `created_at`."""
     def build(s):
-        g = s["geo"].select("sha", "created_at", "continent").withWatermark("created_at", delay)
-        return g.dropDuplicates(["sha", "created_at", "continent"])
+        return sq.distinct_geo_events(s["geo"], delay)
     return run_replayed(spark, "stream_commit_geo", {"geo": "commit_geo"}, root, build, False,
                         slices=slices)

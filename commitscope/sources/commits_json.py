@@ -51,3 +51,8 @@ def read_commits_json(spark: SparkSession, path: str) -> DataFrame:
 def read_commits_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON-lines commits (splittable) with the fixed commit schema."""
     return spark.read.schema(COMMIT).option("timeZone", "UTC").json(path)
+
+
+def write_commits_jsonl(commits: DataFrame, path: str) -> None:
+    """Write commit records as JSON lines, dates as ISO UTC text with milliseconds."""
+    commits.write.mode("error").option("timestampFormat", ISO_MILLIS).option("timeZone", "UTC").json(path)
