@@ -20,7 +20,8 @@ T0 = dt.datetime(2019, 3, 6, 12, 0, tzinfo=UTC)
 
 def commit(sha, url="https://api.example/repos/own/proj/commits/x", when=T0, author="Ann", committer="Ann",
            message="msg", files=(), parents=(), stats=(1, 1, 0)):
-    person = lambda n, d: {"name": n, "email": None, "date": d}
+    def person(n, d):
+        return {"name": n, "email": None, "date": d}
     return {"sha": sha, "_id": None, "node_id": sha, "url": url,
             "commit": {"author": person(author, when), "committer": person(committer, when), "message": message,
                        "tree": None, "comment_count": 0, "verification": None},
