@@ -69,9 +69,10 @@ def error_levels_daily(log: DataFrame, needle: str = "File does not exist") -> D
     text = F.concat_ws(" ", F.regexp_extract(line, ERROR_STAMP, 3), F.regexp_extract(line, ERROR_STAMP, 1),
                        F.regexp_extract(line, ERROR_STAMP, 2))
     day = F.to_date(F.try_to_timestamp(text, F.lit("yyyy MMM d")))
-    rows = log.select(F.when(ok, day).alias("date"), F.when(ok & day.isNotNull(), F.regexp_extract(line, ERROR_STAMP, 4))
-                      .alias("level"), line.contains(needle).alias("_hit"))
-    rows = rows.withColumn("date", F.when(F.col("level").isNotNull(), F.col("date")))
+    stamped = ok & day.isNotNull()
+    rows = log.select(F.when(stamped, day).alias("date"),
+                      F.when(stamped, F.regexp_extract(line, ERROR_STAMP, 4)).alias("level"),
+                      line.contains(needle).alias("_hit"))
     return rows.groupBy("date", "level").agg(F.count(F.lit(1)).alias("lines"),
                                              F.count(F.when(F.col("_hit"), 1)).alias("missing_files"))
 

@@ -52,7 +52,8 @@ def test_word_extension(spark):
 
 
 def test_full_repo_and_malformed_urls(spark):
-    urls = ["https://h/repos/o/n/commits/s", "https://h/repos/o", "https://h/commit/s", "", "https://h/repos//n/commits/s"]
+    urls = ["https://h/repos/o/n/commits/s", "https://h/repos/o", "https://h/commit/s", "",
+            "https://h/repos//n/commits/s"]
     assert one_col(spark, urls, C.full_repo) == ["o/n", None, None, None, None]
 
 
@@ -216,7 +217,8 @@ def test_top_words_drop_ascii_punctuation_only(spark):
 
 
 def test_access_log_short_line_and_dash_size(spark):
-    lines = ['h - - [01/Oct/2018:03:58:14 +0100] "GET /a HTTP/1.0" 200 -', 'h - - [01/Oct/2018:03:58:14 +0000] "GET /b" 200 5',
+    lines = ['h - - [01/Oct/2018:03:58:14 +0100] "GET /a HTTP/1.0" 200 -',
+             'h - - [01/Oct/2018:03:58:14 +0000] "GET /b" 200 5',
              '']
     df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "log_file string, line_no long, line string")
     rows = {r.line_no: r for r in al.parse_access_log(df).collect()}
