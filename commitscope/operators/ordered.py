@@ -37,9 +37,11 @@ def slice_by_range(df: DataFrame, keys, order, slices: int | None = None) -> Dat
     materialise the result in the checkpoint folder."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k) for k in _names(keys)] + _order_cols(order)
-    return df.repartitionByRange(n, *sort).withColumn(SLICE, F.spark_partition_id()).checkpoint()
+    # without an explicit count, adaptive execution merges adjacent small
+    # range partitions, which keeps slices contiguous and in order
+    ranged = df.repartitionByRange(slices, *sort) if slices else df.repartitionByRange(*sort)
+    return ranged.withColumn(SLICE, F.spark_partition_id()).checkpoint()
 
 
 def _join_back(local: DataFrame, table: DataFrame, keys) -> DataFrame:
