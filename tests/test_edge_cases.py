@@ -226,3 +226,17 @@ def test_access_log_short_line_and_dash_size(spark):
     assert rows[0].ts.replace(tzinfo=UTC) == dt.datetime(2018, 10, 1, 2, 58, 14, tzinfo=UTC)
     assert rows[1].malformed and rows[1].status == "5" and rows[1].size is None
     assert rows[2].malformed and rows[2].client == ""
+
+
+def test_running_sums_across_slices(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice([0, 0, 0, 1, 2]), i, rnd.choice([None, rnd.randint(-5, 9)])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    got = {r.o: (r.idx, r.run) for r in ordered.position_within(df, ["k"], ["o"], running_sums={"run": F.col("v")},
+                                                               slices=9).collect()}
+    seen, total, want = {}, {}, {}
+    for k, o, v in sorted(rows, key=lambda r: r[1]):
+        seen[k] = seen.get(k, -1) + 1
+        total[k] = total.get(k, 0) + (v or 0)
+        want[o] = (seen[k], total[k])
+    assert got == want
