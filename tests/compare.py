@@ -42,8 +42,27 @@ def norm(v):
     return v
 
 
+def _epoch_micros(df):
+    """Timestamps as epoch microseconds, computed in Spark, so the rows do not
+    depend on the session or Python time zone."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)
+            for f in df.schema.fields]
+    return df.select(*cols), {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)}
+
+
 def spark_rows(df):
-    return [tuple(norm(x) for x in r) for r in df.collect()]
+    flat, ts_cols = _epoch_micros(df)
+    idx = [i for i, c in enumerate(flat.columns) if c in ts_cols]
+    out = []
+    for r in flat.collect():
+        vals = [norm(x) for x in r]
+        for i in idx:
+            if r[i] is not None:
+                vals[i] = ("ts", r[i])
+        out.append(tuple(vals))
+    return out
 
 
 def duck_rows(rows):
