@@ -63,3 +63,10 @@ def read_access_log_csv(spark, path: str) -> DataFrame:
     schema = ", ".join(f"{c} string" for c in CSV_FIELDS)
     df = spark.read.schema(schema).option("header", False).csv(path)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_FIELDS])
+
+
+def read_log_files(spark, path: str, glob: str | None = None) -> DataFrame:
+    """Log files under `path` as (log_file, line_no, line) rows, the shape
+    the log queries take; `log_file` is the file's name."""
+    from commitscope.sources.text import read_text_files
+    return read_text_files(spark, path, glob).select(F.col("file_name").alias("log_file"), "line_no", "line")
