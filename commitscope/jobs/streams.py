@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope.session import job_folder
-from commitscope.sources.tables import read_table
+from commitscope.sources.tables import read_table, table_path
 from commitscope.streaming import queries as sq
 from commitscope.streaming.replay import (
-    END_SHA, commit_end_marker, geo_end_marker, replay, stored_order,
+    END_SHA, commit_end_marker, geo_end_marker, replay, run_once, stored_order,
 )
 
 DELAY = sq.DELAY
@@ -29,29 +29,66 @@ DELAY = sq.DELAY
 SLICES = 1
 
 
+def _exact_glob(path: str) -> str:
+    """A glob that matches exactly `path`: a file stream source takes globs,
+    and a glob over a single stored file keeps its folder as the base."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: str,
                  build: Callable[[dict[str, DataFrame]], DataFrame], end_markers: bool,
                  mode: str = "append", slices: int = SLICES) -> DataFrame:
-    """Replay `tables` (stream name to stored table name) into `build`'s
-    query and return the sink read back."""
+    """Run `build`'s query over `tables` (stream name to stored table name)
+    as streams and return the sink read back.
+
+    With one arrival the stored tables themselves are the stream sources, so
+    nothing is copied; the end-of-input rows arrive afterwards in a second
+    source folder unioned with each table, and the query is started again.
+    With several arrivals each table is cut into slices of its stored order
+    that are written into the source folder one after another.
+    """
     base = job_folder(spark, job)
     frames = {k: stored_order(read_table(spark, root, t)) for k, t in tables.items()}
-    folders = {k: f"{base}/source-{k}" for k in tables}
     sink, ckpt = f"{base}/sink", f"{base}/checkpoint"
     schema = {}
+    makers = {"repo_commits": commit_end_marker, "commit_geo": geo_end_marker}
+    markers = {k: makers[t](spark) for k, t in tables.items()} if end_markers else None
+
+    if slices <= 1:
+        raw = {k: read_table(spark, root, t).schema for k, t in tables.items()}
+
+        def sources():
+            out = {}
+            for k, t in tables.items():
+                s = stored_order(spark.readStream.schema(raw[k]).parquet(_exact_glob(table_path(root, t))))
+                if markers:
+                    s = s.unionByName(spark.readStream.schema(frames[k].schema)
+                                      .parquet(f"{base}/end-{k}/*.parquet"))
+                out[k] = s
+            return out
+    else:
+        folders = {k: f"{base}/source-{k}" for k in tables}
+
+        def sources():
+            return {k: spark.readStream.schema(frames[k].schema).parquet(f"{folders[k]}/*/*.parquet")
+                    for k in tables}
 
     def start():
-        streams = {k: spark.readStream.schema(frames[k].schema).parquet(f"{folders[k]}/*/*.parquet")
-                   for k in tables}
-        out = build(streams)
+        out = build(sources())
         schema["out"] = out.schema
         return sq.start_file_sink(out, sink, ckpt, mode, available_now=True)
 
-    markers = None
-    if end_markers:
-        makers = {"repo_commits": commit_end_marker, "commit_geo": geo_end_marker}
-        markers = {k: makers[t](spark) for k, t in tables.items()}
-    replay({k: (frames[k], folders[k]) for k in tables}, start, slices=slices, markers=markers)
+    if slices <= 1:
+        if markers:
+            for k in tables:
+                markers[k].limit(0).write.mode("error").parquet(f"{base}/end-{k}")
+        run_once(start)
+        if markers:
+            for k, m in markers.items():
+                m.select(*frames[k].columns).write.mode("append").parquet(f"{base}/end-{k}")
+        run_once(start)
+    else:
+        replay({k: (frames[k], folders[k]) for k in tables}, start, slices=slices, markers=markers)
     return spark.read.schema(schema["out"]).parquet(sink)
 
 

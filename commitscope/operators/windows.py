@@ -162,10 +162,16 @@ def file_events(raw: DataFrame) -> DataFrame:
     return ev.where(F.col("repository").isNotNull() & F.col("filename").isNotNull() & F.col("status").isNotNull())
 
 
+def adds_and_removals(events: DataFrame) -> DataFrame:
+    """The events the pattern looks at: other statuses cannot start or end a
+    pair, and whatever lies between an add and its removal does not matter."""
+    return events.where(F.col("status").contains("added") | F.col("status").contains("removed"))
+
+
 def added_then_removed(events: DataFrame, within_hours: int = 24) -> DataFrame:
     """Each add paired with the first later removal of the same file in the
     same repository, when that removal is less than `within_hours` later."""
-    marked = next_match_within(events, ["repository", "filename"], ["ts", "sha", "file_pos"],
+    marked = next_match_within(adds_and_removals(events), ["repository", "filename"], ["ts", "sha", "file_pos"],
                                F.col("status").contains("removed"), F.col("ts"), "_removed_at")
     adds = marked.where(F.col("status").contains("added") & F.col("_removed_at").isNotNull())
     return adds.where(F.col("_removed_at") < F.col("ts") + F.expr(f"INTERVAL {within_hours} HOURS")) \

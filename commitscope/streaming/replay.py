@@ -102,6 +102,14 @@ def replay(sources: dict[str, tuple[DataFrame, str]], start: Callable[[], Stream
     _raise(q)
 
 
+def run_once(start: Callable[[], StreamingQuery]) -> None:
+    """Start the query, wait for it to finish the available input, and raise
+    its error if it failed."""
+    q = start()
+    q.awaitTermination()
+    _raise(q)
+
+
 def _raise(q: StreamingQuery) -> None:
     err = q.exception()
     if err is not None:

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from commitscope.operators.windows import adds_and_removals
+
 ORDER = ["_file", "_row", "file_pos"]
 
 
@@ -105,7 +107,7 @@ def _pattern_step(window_us: int):
 def added_then_removed(events: DataFrame, delay: str, window_hours: int = 24) -> DataFrame:
     """Stream form of the pattern over file events with an event-time
     watermark of `delay` on `ts` and an event-time timeout per key."""
-    ev = events.withWatermark("ts", delay).select(
+    ev = adds_and_removals(events).withWatermark("ts", delay).select(
         "repository", "filename", "ts", F.unix_micros("ts").alias("_ts_us"),
         "sha", "file_pos", "status")
     return ev.groupBy("repository", "filename").applyInPandasWithState(
