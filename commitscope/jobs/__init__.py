@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def job_sql(name: str) -> str | None:
     """The SQL statement stating what job `name` returns, if there is one."""
     f = resources.files(__package__) / f"{name}.sql"
     return f.read_text() if f.is_file() else None
