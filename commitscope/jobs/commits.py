@@ -142,3 +142,11 @@ def author_ranking(spark, root):
 
 def commit_gaps(spark, root):
     return ops.commit_gaps(_commits(spark, root))
+
+
+def commit_heatmap(spark, root):
+    return ops.commit_heatmap(_commits(spark, root))
+
+
+def stale_repositories(spark, root):
+    return ops.stale_repositories(_commits(spark, root))

@@ -54,3 +54,7 @@ def error_levels_daily(spark, root):
 
 def heavy_hitter_clients(spark, root):
     return ops.heavy_hitter_clients(_access(spark, root))
+
+
+def not_found_paths(spark, root):
+    return ops.not_found_paths(_access(spark, root))

@@ -293,3 +293,22 @@ def commit_gaps(raw: DataFrame, committer: str | None = None) -> DataFrame:
     prev = previous_within(rows, ["name"], ["date", "sha"], "_day", "_prev_day")
     return prev.select("name", "date", F.coalesce(F.datediff("_day", "_prev_day"), F.lit(0))
                        .cast("int").alias("time_diff"))
+
+
+def commit_heatmap(raw: DataFrame) -> DataFrame:
+    """Commits per UTC weekday (Sunday 1 to Saturday 7) and hour of day."""
+    rows = raw.select(F.dayofweek(utc_date(commit_time())).cast("int").alias("day"),
+                      utc_hour(commit_time()).alias("hour"))
+    return rows.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("commits"))
+
+
+def stale_repositories(raw: DataFrame, snapshot: dt.datetime = dt.datetime(2020, 4, 1, tzinfo=UTC),
+                       idle_days: int = 90) -> DataFrame:
+    """Full repositories whose last commit is more than `idle_days` calendar
+    days (UTC) before the snapshot instant, with that commit's time."""
+    last = raw.select(full_repo("url").alias("repo"), commit_time().alias("ts")) \
+        .where(F.col("repo").isNotNull()).groupBy("repo").agg(F.max("ts").alias("last_commit"))
+    snap_day = snapshot.astimezone(UTC).date()
+    idle = F.datediff(F.lit(snap_day), utc_date(F.col("last_commit")))
+    return last.select("repo", "last_commit", idle.cast("bigint").alias("days_idle")) \
+        .where(F.col("days_idle") > idle_days)

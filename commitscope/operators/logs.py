@@ -85,3 +85,9 @@ def heavy_hitter_clients(log: DataFrame, share: float = 0.01) -> DataFrame:
     total = lines.count()
     counts = lines.groupBy("client").agg(F.count(F.lit(1)).alias("requests_estimate"))
     return counts.where(F.col("requests_estimate") >= F.lit(share * total))
+
+
+def not_found_paths(log: DataFrame) -> DataFrame:
+    """Per path answered with status 404: requests and distinct clients."""
+    p = parse_access_log(log).where(F.col("status_code") == 404)
+    return p.groupBy("path").agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("client").alias("clients"))
