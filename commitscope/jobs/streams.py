@@ -73,10 +73,12 @@ def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: st
             return {k: spark.readStream.schema(frames[k].schema).parquet(f"{folders[k]}/*/*.parquet")
                     for k in tables}
 
+    partitions = sq.state_partitions(spark)
+
     def start():
         out = build(sources())
         schema["out"] = out.schema
-        return sq.start_file_sink(out, sink, ckpt, mode, available_now=True)
+        return sq.start_file_sink(out, sink, ckpt, mode, available_now=True, state_partitions=partitions)
 
     if slices <= 1:
         if markers:
