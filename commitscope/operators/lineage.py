@@ -158,7 +158,9 @@ def commit_ancestry_depth(raw: DataFrame) -> DataFrame:
             .groupBy("v").agg((F.min("du") + F.lit(step)).alias("depth"))
         doubled = frontier.alias("f").join(frontier.alias("g"), F.col("f.u") == F.col("g.v")) \
             .select(F.col("f.v").alias("v"), F.col("g.u").alias("u")).distinct()
-        resolved = resolved.unionByName(cand).checkpoint()
+        # only the new depths are written; `resolved` stays a union of
+        # checkpointed pieces, one per round, so its lineage stays shallow
+        resolved = resolved.unionByName(cand.checkpoint())
         frontier = doubled.join(resolved.select("v"), "v", "left_anti").checkpoint()
         step *= 2
         if not frontier.limit(1).collect():
