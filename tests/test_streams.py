@@ -18,3 +18,21 @@ def test_stream_in_arrivals_equals_batch(spark, name):
     streamed = spark_rows(find_job(name)(spark, root, slices=3))
     batch = spark_rows(find_job(f"{name}_batch")(spark, root))
     assert sorted(streamed, key=repr) == sorted(batch, key=repr)
+
+
+def test_state_partitions_capped_and_session_setting_restored(spark, tmp_path):
+    from commitscope.streaming import queries as sq
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        assert sq.state_partitions(spark) == spark.sparkContext.defaultParallelism
+        src = tmp_path / "src"
+        spark.createDataFrame([("a", None, "Asia")], "sha string, created_at timestamp, continent string") \
+            .write.parquet(str(src / "part"))
+        q = sq.start_file_sink(sq.geo_stream(spark, f"{src}/*/*.parquet"), str(tmp_path / "sink"),
+                               str(tmp_path / "ckpt"), available_now=True, state_partitions=3)
+        q.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        assert spark.read.parquet(str(tmp_path / "sink")).count() == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
