@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitscope.llm import byte_bpe, language_id, quality_classifier, quality_rules
+from commitscope.llm import byte_bpe, language_id, quality_classifier, quality_rules, toxicity
 from commitscope.llm.common import fold
 from commitscope.sources.tables import read_table
 
@@ -21,6 +21,15 @@ def _texts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents").select("doc_id", "text")
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from labelled documents outside the held-out fold."""
+    docs = _texts(spark, root)
+    held_out = fold("doc_id", 5) == 0
+    model = toxicity.train(docs, read_table(spark, root, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document with digests of its ids and of the text decoded from them."""
     return byte_bpe.digests(_texts(spark, root), vocabulary_path())

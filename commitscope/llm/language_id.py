@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,21 +95,20 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     def count(batches):
         counts = np.zeros((len(languages), size), np.int64)
         for batch in batches:
-            names, texts = batch["lang"].tolist(), batch["text"].tolist()
+            names, texts = batch.column("lang").to_pylist(), batch.column("text").to_pylist()
             for owners, starts, buckets in _grams(texts):
                 rows = np.array([known[names[i]] for i in owners])
                 lengths = np.diff(np.append(starts, len(buckets[0])))
                 of = np.repeat(rows, lengths) * size
                 for b in buckets:
                     counts += np.bincount(of + b, minlength=counts.size).reshape(counts.shape)
-        import pandas as pd
-        yield pd.DataFrame({"counts": [counts.tobytes()]})
+        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], names=["counts"])
 
     totals = np.zeros((len(languages), size))
     if languages:
         # the sample is of bounded size, so a fixed number of tasks and partial counts is enough
         parts = sample.select(F.col(lang).alias("lang"), F.col(text).alias("text")).repartition(6) \
-            .mapInPandas(count, "counts binary")
+            .mapInArrow(count, "counts binary")
         for row in parts.toLocalIterator():
             totals += np.frombuffer(row[0], np.int64).reshape(totals.shape)
     totals += SMOOTHING
