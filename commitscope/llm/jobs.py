@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitscope.llm import byte_bpe, language_id, quality_classifier, quality_rules, toxicity
+from commitscope.llm import byte_bpe, language_id, metric_tree, pii, quality_classifier, quality_rules, toxicity, warc
 from commitscope.llm.common import fold
+from commitscope.session import job_folder
 from commitscope.sources.tables import read_table
 
 
@@ -58,3 +59,24 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text counts of every document and whether the quality rules keep it."""
     return quality_rules.quality_verdicts(_texts(spark, root)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as a WARC archive in the shared folder and list its records as read back."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    archive = job_folder(spark, "warc")
+    warc.write(warc.with_revisits(pages, "page_id", F.col("html")), archive, "page_id", "url")
+    return warc.read(spark, archive).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", metric_tree.quantise("embedding").alias("v"))
+    return metric_tree.top_k(vectors, "vec_id", "v", F.col("vec_id") % 50 == 0, k=5)
+
+
+def private_texts(spark: SparkSession, root: str, key: str = "corpus surrogates") -> DataFrame:
+    """All documents with personal data and secrets replaced; set a secret key of your own for real data."""
+    return pii.replace_entities(read_table(spark, root, "documents"), key)
