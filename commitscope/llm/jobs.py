@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitscope.llm import byte_bpe, language_id, metric_tree, pii, quality_classifier, quality_rules, toxicity, warc
+from commitscope.llm import byte_bpe, language_id, metric_tree, pii, quality_classifier, quality_rules, shingle_join, toxicity, warc
 from commitscope.llm.common import fold
 from commitscope.session import job_folder
 from commitscope.sources.tables import read_table
@@ -80,3 +80,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def private_texts(spark: SparkSession, root: str, key: str = "corpus surrogates") -> DataFrame:
     """All documents with personal data and secrets replaced; set a secret key of your own for real data."""
     return pii.replace_entities(read_table(spark, root, "documents"), key)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shingles of every document and its class of near duplicates."""
+    return shingle_join.near_duplicates(_texts(spark, root))
