@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitscope.llm import byte_bpe, language_id, metric_tree, pii, quality_classifier, quality_rules, shingle_join, toxicity, warc
+from commitscope.llm import byte_bpe, language_id, metric_tree, mixing, pii, quality_classifier, quality_rules, shingle_join, toxicity, warc
 from commitscope.llm.common import fold
 from commitscope.session import job_folder
 from commitscope.sources.tables import read_table
@@ -85,3 +85,9 @@ def private_texts(spark: SparkSession, root: str, key: str = "corpus surrogates"
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Shingles of every document and its class of near duplicates."""
     return shingle_join.near_duplicates(_texts(spark, root))
+
+
+def mixture_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document comes in a mixture that lifts the corpus's small languages."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    return mixing.with_rates(docs, language_id.train(docs))
