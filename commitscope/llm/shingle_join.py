@@ -36,6 +36,8 @@ BUCKET_BYTES = 1 << 22
 LEAST_BUCKETS = 1024
 CHUNK = 10_000
 BLOCK = 1000
+# Documents of the largest family that is compared as a whole, in pairs of blocks.
+FAMILY = 4000
 NEEDS = (1, 2, 4, 8, 16)
 BROADCAST_ROWS = 1_000_000
 KNOWN_WORDS = 500_000
@@ -77,93 +79,131 @@ def _table(schema: dict, rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, schema.values())], names=list(schema))
 
 
+PACKED = {"bucket": pa.int64(), "chunk": pa.int64(), "shingles": pa.binary(), "owners": pa.binary(),
+          "keys": pa.binary(), "sizes": pa.binary()}
+COUNTED = {"chunk": pa.int64(), "shingles": pa.binary(), "owners": pa.binary(), "counts": pa.binary(),
+           "keys": pa.binary(), "sizes": pa.binary()}
+
+
+def _ddl(schema: dict) -> str:
+    return ", ".join(f"{name} {'bigint' if kind == pa.int64() else 'binary'}" for name, kind in schema.items())
+
+
+def _pack(keys: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], buckets: int) -> pa.Table:
+    """The sets of a chunk of documents as one row per bucket of shingles, and one row with keys and sizes.
+
+    An owner is a document's place in its chunk; the first key names the chunk.
+    """
+    if not len(keys):
+        return _table(PACKED, [])
+    made, chunk = np.concatenate(sets), int(keys[0])
+    owner = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(s) for s in sets])
+    bucket = (made % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    made, owner, bucket = made[order], owner[order], bucket[order]
+    cuts = np.flatnonzero(np.diff(bucket)) + 1
+    rows = [(int(b[0]), chunk, s.tobytes(), o.tobytes(), None, None) for b, s, o in zip(
+        np.split(bucket, cuts), np.split(made, cuts), np.split(owner, cuts)) if len(b)]
+    return _table(PACKED, [*rows, (chunk % buckets, chunk, None, None, keys.tobytes(), sizes.tobytes())])
+
+
+def _shared_shingles(packed: DataFrame, listed: bool) -> DataFrame:
+    """The packed shingles that several documents have: their owners and, if `listed`, themselves and how many have them."""
+    def count(bucket: pa.Table) -> pa.Table:
+        rows = bucket.to_pylist()
+        held = [r for r in rows if r["shingles"] is not None]
+        out = [(r["chunk"], None, None, None, r["keys"], r["sizes"]) for r in rows if r["keys"] is not None]
+        if held:
+            parts = [np.frombuffer(r["shingles"], np.uint64) for r in held]
+            _, inverse, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+            for row, part, n in zip(held, parts, np.split(counts[inverse], np.cumsum([len(p) for p in parts])[:-1])):
+                if (often := n > 1).any():
+                    out.append((row["chunk"], part[often].tobytes() if listed else None,
+                                np.frombuffer(row["owners"], np.uint16)[often].tobytes(),
+                                n[often].astype(np.uint32).tobytes() if listed else None, None, None))
+        return _table(COUNTED, out)
+
+    return packed.groupBy("bucket").applyInArrow(count, _ddl(COUNTED))
+
+
+def _gathered(chunk: pa.Table, column: str, kind) -> np.ndarray:
+    parts = [np.frombuffer(x, kind) for x in chunk.column(column).to_pylist() if x is not None]
+    return np.concatenate(parts) if parts else np.zeros(0, kind)
+
+
 def sizes_and_candidates(docs: DataFrame, key: str, text: str, threshold: int = THRESHOLD, size: int = WORDS) -> DataFrame:
     """Per document its `n_shingles`, and whether it `may_link` by its early shingles in hash order."""
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     buckets = max(LEAST_BUCKETS, total // BUCKET_BYTES)
-    packed = {"bucket": pa.int64(), "chunk": pa.int64(), "shingles": pa.binary(), "owners": pa.binary(),
-              "keys": pa.binary(), "sizes": pa.binary()}
 
     def pack(batches):
         words = _WordHashes()
         for whole in batches:
             for at in range(0, whole.num_rows, CHUNK):
                 batch = whole.slice(at, CHUNK)
-                keys = np.array(batch.column(0).to_pylist(), np.int64)
-                early, counts = [], np.zeros(len(keys), np.int64)
-                for i, t in enumerate(batch.column(1)):
+                early, sizes = [], []
+                for t in batch.column(1):
                     own = shingles(t.as_py(), words, size)
-                    counts[i] = n = len(own)
-                    least = _least(n, threshold)
-                    early.append(own[:n - least + _least(least, EARLY)])
-                chunk = int(keys[0]) if len(keys) else 0
-                made = np.concatenate(early)
-                owner = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(e) for e in early])
-                bucket = (made % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                made, owner, bucket = made[order], owner[order], bucket[order]
-                cuts = np.flatnonzero(np.diff(bucket)) + 1
-                rows = [(int(b[0]), chunk, s.tobytes(), o.tobytes(), None, None) for b, s, o in zip(
-                    np.split(bucket, cuts), np.split(made, cuts), np.split(owner, cuts)) if len(b)]
-                rows.append((chunk % buckets, chunk, None, None, keys.tobytes(), counts.tobytes()))
-                yield from _table(packed, rows).to_batches()
-
-    counted = {"chunk": pa.int64(), "owners": pa.binary(), "keys": pa.binary(), "sizes": pa.binary()}
-
-    def shared(bucket: pa.Table) -> pa.Table:
-        """Owners of the shingles that more than one document of the bucket has, and the lists of documents."""
-        rows = bucket.to_pylist()
-        held = [r for r in rows if r["shingles"] is not None]
-        out = [(r["chunk"], None, r["keys"], r["sizes"]) for r in rows if r["keys"] is not None]
-        if held:
-            parts = [np.frombuffer(r["shingles"], np.uint64) for r in held]
-            _, inverse, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-            often = np.split(counts[inverse] > 1, np.cumsum([len(p) for p in parts])[:-1])
-            out += [(r["chunk"], np.frombuffer(r["owners"], np.uint16)[o].tobytes(), None, None)
-                    for r, o in zip(held, often) if o.any()]
-        return _table(counted, out)
+                    least = _least(len(own), threshold)
+                    early.append(own[:len(own) - least + _least(least, EARLY)])
+                    sizes.append(len(own))
+                yield from _pack(np.array(batch.column(0)), np.array(sizes, np.int64), early, buckets).to_batches()
 
     def decide(chunk: pa.Table) -> pa.Table:
-        rows = chunk.to_pylist()
-        keys, sizes = ([np.frombuffer(r[c], np.int64) for r in rows if r["keys"] is not None] for c in ("keys", "sizes"))
-        owners = np.concatenate([np.frombuffer(r["owners"], np.uint16) for r in rows if r["owners"]] or
-                                [np.zeros(0, np.uint16)])
-        found = np.bincount(owners, minlength=len(keys[0]))
-        need = _least(_least(_least(sizes[0], threshold), threshold), EARLY)
-        return pa.table([keys[0], sizes[0], (sizes[0] > 0) & (found >= np.minimum(need, found.max(initial=0) + 1))],
-                        names=["key", "n_shingles", "may_link"])
+        keys, sizes = _gathered(chunk, "keys", np.int64), _gathered(chunk, "sizes", np.int64)
+        found = np.bincount(_gathered(chunk, "owners", np.uint16), minlength=len(keys))
+        # a partner may be smaller, and then fewer of its early shingles are sure to be shared
+        need = _least(_least(_least(sizes, threshold), threshold), EARLY)
+        return pa.table([keys, sizes, (sizes > 0) & (found >= need)], names=["key", "n_shingles", "may_link"])
 
     plain = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).where("key is not null")
-    return plain.mapInArrow(pack, "bucket bigint, chunk bigint, shingles binary, owners binary, keys binary, sizes binary") \
-        .groupBy("bucket").applyInArrow(shared, "chunk bigint, owners binary, keys binary, sizes binary") \
+    return _shared_shingles(plain.mapInArrow(pack, _ddl(PACKED)), listed=False) \
         .groupBy("chunk").applyInArrow(decide, "key bigint, n_shingles bigint, may_link boolean")
 
 
 def _prefixes(sets: DataFrame, threshold: int) -> DataFrame:
-    """Sets with `need` and their `prefix`, the early shingles in order of frequency that others have too.
+    """Per set its `need` and `prefix`, the early shingles in order of frequency that other sets have too.
 
     A document pays for the postings of its prefix and for verifying its
     candidates, of which there are at most the postings divided by `need`.
+    Sets that share too few shingles for any link are left out.
     """
-    each = sets.select("key", "n", F.explode("shingles").alias("s"))
-    often = each.groupBy("s").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
-    common = each.join(often, "s").groupBy("key", "n").agg(F.sort_array(F.collect_list(F.struct("f", "s"))).alias("common")) \
-        .where(100 * F.size("common") >= threshold * F.col("n"))
-
-    def choose(batches):
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                n, common = row["n"], row["common"]
-                start = n - _least(n, threshold) - (n - len(common))
-                reach = np.cumsum([0] + [c["f"] - 1 for c in common])
-                costs = [(reach[min(start + need, len(common))] * (1 + n / need / 8), need) for need in NEEDS if need <= _least(n, threshold)]
-                need = min(costs)[1]
-                rows.append((row["key"], need, [c["s"] for c in common[:max(start + need, 0)]]))
-            yield from _table({"key": pa.int64(), "need": pa.int64(), "prefix": pa.list_(pa.int64())}, rows).to_batches()
+    total = sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    buckets = max(LEAST_BUCKETS, 8 * total // BUCKET_BYTES)
 
-    return common.mapInArrow(choose, "key bigint, need bigint, prefix array<bigint>").where(F.size("prefix") > 0) \
-        .join(sets.select("key", "n", "shingles"), "key")
+    def pack(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, CHUNK // 5):
+                batch = whole.slice(at, CHUNK // 5)
+                yield from _pack(np.array(batch.column(0)), np.array(batch.column(1)),
+                                 [np.array(x.values).view(np.uint64) for x in batch.column(2)], buckets).to_batches()
+
+    def choose(chunk: pa.Table) -> pa.Table:
+        keys, sizes = _gathered(chunk, "keys", np.int64), _gathered(chunk, "sizes", np.int64)
+        owner, made = _gathered(chunk, "owners", np.uint16), _gathered(chunk, "shingles", np.uint64)
+        often = _gathered(chunk, "counts", np.uint32).astype(np.int64)
+        order = np.lexsort((made, often, owner))
+        cuts = np.searchsorted(owner[order], np.arange(len(keys) + 1))
+        rows = []
+        for i, (key, n) in enumerate(zip(keys.tolist(), sizes.tolist())):
+            own = order[cuts[i]:cuts[i + 1]]
+            least = _least(n, threshold)
+            if len(own) < least:
+                continue
+            # rarest come the shingles that no other set has, which need no postings
+            start = len(own) - least
+            reach = np.append(0, np.cumsum(often[own] - 1))
+            _, need = min((int(reach[start + need]) * (1 + n / need / 8), need) for need in NEEDS if need <= least)
+            rows.append((key, n, need, made[own[:start + need]].view(np.int64)))
+        return _table({"key": pa.int64(), "n": pa.int64(), "need": pa.int64(), "prefix": pa.list_(pa.int64())}, rows)
+
+    return _shared_shingles(sets.select("key", "n", "shingles").mapInArrow(pack, _ddl(PACKED)), listed=True) \
+        .groupBy("chunk").applyInArrow(choose, "key bigint, n bigint, need bigint, prefix array<bigint>")
+
+
+def _having(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose `key` is in `keys`; broadcasts the keys only if they are few."""
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, "key", "left_semi")
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -201,18 +241,29 @@ def _connected(links: np.ndarray) -> np.ndarray:
         label = lower
 
 
-def linked_pairs(prefixes: DataFrame, threshold: int = THRESHOLD, block: int = BLOCK) -> DataFrame:
-    """Links (a, b) that connect all sets whose overlap reaches the threshold."""
+def linked_pairs(sets: DataFrame, threshold: int = THRESHOLD, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) that connect all sets (key, n, shingles) whose overlap reaches the threshold."""
+    prefixes = _prefixes(sets, threshold).checkpoint()
     postings = prefixes.select("key", F.explode("prefix").alias("s"))
     # neighbouring shingles mostly occur in the same documents: one of such equal lists is enough
     lists = postings.groupBy("s").agg(F.count(F.lit(1)).alias("m"), F.sum(F.xxhash64("key").cast("decimal(20,0)")).alias("who"),
                                       F.bit_xor(F.xxhash64("key")).alias("mix")).where("m > 1") \
         .groupBy("m", "who", "mix").agg(F.min("s").alias("s"))
+    listed = postings.join(lists.select("s", "m"), "s").checkpoint()
+    # Documents that lists connect, directly or not, form a family.  A small one is compared
+    # as a whole, which moves each set once; in a large one each list is compared.
+    hubs = listed.groupBy("s").agg(F.min("key").alias("a"))
+    families = connected_labels(listed.join(hubs, "s").select("a", F.col("key").alias("b"))).checkpoint()
+    sizes = families.groupBy("label").agg(F.count(F.lit(1)).alias("of"))
+    small = families.join(sizes, "label").withColumn("whole", F.col("of") <= FAMILY)
+    groups = small.where("whole").select(F.col("v").alias("key"), "whole", F.col("label").alias("s"), F.col("of").alias("m")) \
+        .unionByName(listed.join(small.where("not whole").select(F.col("v").alias("key"), "whole"), "key"))
     parts = F.ceil(F.col("m") / block).cast("int")
-    dealt = postings.join(lists.select("s", "m"), "s") \
-        .withColumn("own", F.pmod(F.xxhash64("key"), parts).cast("int")) \
+    dealt = groups.withColumn("own", F.pmod(F.xxhash64("key"), parts).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))) \
-        .select("key", "s", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .select("key", "whole", "s", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")) \
+        .checkpoint()
+    compared = _having(sets.select("key", "shingles"), dealt.select("key").distinct())
 
     def link(group: pa.Table) -> pa.Table:
         group = group.sort_by("key")
@@ -237,8 +288,8 @@ def linked_pairs(prefixes: DataFrame, threshold: int = THRESHOLD, block: int = B
                 out = [(int(keys[f]), int(keys[k])) for k, f in enumerate(first) if f != k]
         return _table({"a": pa.int64(), "b": pa.int64()}, out)
 
-    return dealt.join(prefixes, "key").select("s", "i", "j", "own", "key", "need", "n", "prefix", "shingles") \
-        .groupBy("s", "i", "j").applyInArrow(link, "a bigint, b bigint")
+    return dealt.join(prefixes.join(compared, "key"), "key").select("whole", "s", "i", "j", "own", "key", "need", "n", "prefix", "shingles") \
+        .groupBy("whole", "s", "i", "j").applyInArrow(link, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: int = THRESHOLD,
@@ -250,11 +301,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     """
     checkpoint_root(docs.sparkSession)
     found = sizes_and_candidates(docs, key, text, threshold, size).checkpoint()
-    chosen = found.where("may_link").select(F.col("key").alias("_key"))
-    if chosen.count() <= BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
-    left = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")) \
-        .join(chosen, F.col("key") == F.col("_key"), "left_semi")
+    left = _having(docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")),
+                   found.where("may_link").select("key"))
 
     def hashed(batches):
         words = _WordHashes()
@@ -270,8 +318,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     sets = left.mapInArrow(hashed, "key bigint, n bigint, digest string, shingles array<bigint>").checkpoint()
     equal = sets.groupBy("digest").agg(F.min("key").alias("first"))
     members = sets.select("key", "digest").join(equal, "digest").select("key", "first")
-    firsts = sets.join(equal.select(F.col("first").alias("key")), "key", "left_semi").drop("digest")
-    links = linked_pairs(_prefixes(firsts, threshold).checkpoint(), threshold)
+    links = linked_pairs(_having(sets.drop("digest"), equal.select(F.col("first").alias("key"))), threshold)
     labels = connected_labels(links).select(F.col("v").alias("first"), "label")
     classes = members.join(labels, "first", "left").select("key", F.coalesce("label", "first").alias("class"))
     return found.join(classes, "key", "left").select(
