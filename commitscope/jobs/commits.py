@@ -22,10 +22,10 @@ def _names_in_repo(raw: DataFrame, field: str, repo: str = HOT_REPO) -> DataFram
         .where(F.col("name").isNotNull()).distinct()
 
 
-def conform_commits(spark: SparkSession, root: str) -> DataFrame:
-    """Typed flat commits; the number of malformed urls is observed on the
-    first action as the metric `malformed_urls` of observation `conform_commits`."""
-    return ops.conform_commits(_commits(spark, root), Observation("conform_commits"))
+def conform_commits(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
+    """Typed flat commits.  After the first action a given `observation`
+    holds the number of `rows` and of `malformed_urls`."""
+    return ops.conform_commits(_commits(spark, root), observation)
 
 
 def commit_count(spark, root):

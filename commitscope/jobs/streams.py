@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from commitscope.session import job_folder
 from commitscope.sources.tables import read_table, table_path
 from commitscope.streaming import queries as sq
 from commitscope.streaming.replay import (
-    END_SHA, commit_end_marker, geo_end_marker, replay, run_once, stored_order,
+    commit_end_marker, geo_end_marker, marker_time, replay, run_once, stored_order,
 )
 
 DELAY = sq.DELAY
@@ -27,6 +26,9 @@ DELAY = sq.DELAY
 # more arrivals mimic a live stream, where rows later than `delay` behind the
 # newest row already seen may be dropped.
 SLICES = 1
+# State partitions of a replay; a stream keeps this count in its checkpoint for good.
+STATE_PARTITIONS = 8
+EVENT_TIMES = {"repo_commits": "commit.committer.date", "commit_geo": "created_at"}
 
 
 def _exact_glob(path: str) -> str:
@@ -36,8 +38,8 @@ def _exact_glob(path: str) -> str:
 
 
 def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: str,
-                 build: Callable[[dict[str, DataFrame]], DataFrame], end_markers: bool,
-                 mode: str = "append", slices: int = SLICES) -> DataFrame:
+                 build: Callable[[dict[str, DataFrame]], DataFrame], closing: str | None = None,
+                 mode: str = "append", slices: int = SLICES, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Run `build`'s query over `tables` (stream name to stored table name)
     as streams and return the sink read back.
 
@@ -45,14 +47,18 @@ def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: st
     nothing is copied; the end-of-input rows arrive afterwards in a second
     source folder unioned with each table, and the query is started again.
     With several arrivals each table is cut into slices of its stored order
-    that are written into the source folder one after another.
+    that are written into the source folder one after another.  `closing` is
+    the query's watermark delay if windows are to be closed at the end.
     """
     base = job_folder(spark, job)
     frames = {k: stored_order(read_table(spark, root, t)) for k, t in tables.items()}
     sink, ckpt = f"{base}/sink", f"{base}/checkpoint"
     schema = {}
-    makers = {"repo_commits": commit_end_marker, "commit_geo": geo_end_marker}
-    markers = {k: makers[t](spark) for k, t in tables.items()} if end_markers else None
+    markers = None
+    if closing:
+        at = marker_time([frames[k].select(EVENT_TIMES[t]) for k, t in tables.items()], closing)
+        makers = {"repo_commits": commit_end_marker, "commit_geo": geo_end_marker}
+        markers = {k: makers[t](spark, at) for k, t in tables.items()}
 
     if slices <= 1:
         raw = {k: read_table(spark, root, t).schema for k, t in tables.items()}
@@ -73,12 +79,10 @@ def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: st
             return {k: spark.readStream.schema(frames[k].schema).parquet(f"{folders[k]}/*/*.parquet")
                     for k in tables}
 
-    partitions = sq.state_partitions(spark)
-
     def start():
         out = build(sources())
         schema["out"] = out.schema
-        return sq.start_file_sink(out, sink, ckpt, mode, available_now=True, state_partitions=partitions)
+        return sq.start_file_sink(out, sink, ckpt, mode, available_now=True, state_partitions=state_partitions)
 
     if slices <= 1:
         if markers:
@@ -98,23 +102,16 @@ def daily_commits(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Commits per UTC day, each day emitted once when the watermark closes it."""
     def build(s):
         return sq.daily_commits(s["commits"], delay)
-    out = run_replayed(spark, "daily_commits", {"commits": "repo_commits"}, root, build, True,
+    return run_replayed(spark, "daily_commits", {"commits": "repo_commits"}, root, build, delay,
                        slices=slices)
-    return out.where(F.col("window_start") < F.lit(_end_start()))
-
-
-def _end_start():
-    from commitscope.streaming.replay import END_TIME
-    return END_TIME.replace(year=END_TIME.year - 1)
 
 
 def sliding_commit_sizes(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Large and small commits per 48-hour window sliding by 12 hours."""
     def build(s):
         return sq.sliding_commit_sizes(s["commits"], delay)
-    out = run_replayed(spark, "sliding_commit_sizes", {"commits": "repo_commits"}, root, build, True,
+    return run_replayed(spark, "sliding_commit_sizes", {"commits": "repo_commits"}, root, build, delay,
                        slices=slices)
-    return out.where(F.col("window_start") < F.lit(_end_start()))
 
 
 def daily_repo_summary(spark, root, delay: str = DELAY, min_commits: int = 20, max_committers: int = 2,
@@ -122,7 +119,7 @@ def daily_repo_summary(spark, root, delay: str = DELAY, min_commits: int = 20, m
     """Per repository and UTC day, emitted once the day closes."""
     def build(s):
         return sq.daily_repo_summary(s["commits"], delay, min_commits, max_committers)
-    return run_replayed(spark, "daily_repo_summary", {"commits": "repo_commits"}, root, build, True,
+    return run_replayed(spark, "daily_repo_summary", {"commits": "repo_commits"}, root, build, delay,
                        slices=slices)
 
 
@@ -131,25 +128,23 @@ def commit_geo_join(spark, root, delay: str = DELAY, slices: int = SLICES):
     bounded by the watermarks and the time range."""
     def build(s):
         return sq.commit_geo_join(s["commits"], s["geo"], delay)
-    out = run_replayed(spark, "commit_geo_join", {"commits": "repo_commits", "geo": "commit_geo"}, root,
-                       build, False, slices=slices)
-    return out.where(F.col("sha") != END_SHA)
+    return run_replayed(spark, "commit_geo_join", {"commits": "repo_commits", "geo": "commit_geo"}, root,
+                       build, slices=slices)
 
 
 def weekly_changes_by_continent(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Interval join, then 7-day windows on commit time, in one streaming query."""
     def build(s):
         return sq.weekly_changes_by_continent(s["commits"], s["geo"], delay)
-    out = run_replayed(spark, "weekly_changes_by_continent", {"commits": "repo_commits", "geo": "commit_geo"},
-                       root, build, True, slices=slices)
-    return out.where(F.col("window_start") < F.lit(_end_start()))
+    return run_replayed(spark, "weekly_changes_by_continent", {"commits": "repo_commits", "geo": "commit_geo"},
+                       root, build, delay, slices=slices)
 
 
 def running_extension_counts(spark, root, slices: int = SLICES):
     """Running count per extension, one row per `.java` / `.scala` file."""
     def build(s):
         return sq.running_extension_counts(s["commits"])
-    return run_replayed(spark, "running_extension_counts", {"commits": "repo_commits"}, root, build, False,
+    return run_replayed(spark, "running_extension_counts", {"commits": "repo_commits"}, root, build,
                        slices=slices)
 
 
@@ -157,7 +152,7 @@ def running_status_changes(spark, root, slices: int = SLICES):
     """Running changes per (extension, status), one row per `.js` / `.py` file."""
     def build(s):
         return sq.running_status_changes(s["commits"])
-    return run_replayed(spark, "running_status_changes", {"commits": "repo_commits"}, root, build, False,
+    return run_replayed(spark, "running_status_changes", {"commits": "repo_commits"}, root, build,
                        slices=slices)
 
 
@@ -165,9 +160,8 @@ def added_then_removed(spark, root, delay: str = DELAY, slices: int = SLICES):
     """Files added then removed within a day, settled as the watermark passes."""
     def build(s):
         return sq.added_then_removed(s["commits"], delay)
-    out = run_replayed(spark, "added_then_removed", {"commits": "repo_commits"}, root, build, True,
+    return run_replayed(spark, "added_then_removed", {"commits": "repo_commits"}, root, build, delay,
                        slices=slices)
-    return out.where(F.col("added_at") < F.lit(_end_start()))
 
 
 def stream_commit_geo(spark, root, delay: str = DELAY, slices: int = SLICES):
@@ -175,5 +169,5 @@ def stream_commit_geo(spark, root, delay: str = DELAY, slices: int = SLICES):
     bounded by the watermark on `created_at`."""
     def build(s):
         return sq.distinct_geo_events(s["geo"], delay)
-    return run_replayed(spark, "stream_commit_geo", {"geo": "commit_geo"}, root, build, False,
+    return run_replayed(spark, "stream_commit_geo", {"geo": "commit_geo"}, root, build,
                         slices=slices)

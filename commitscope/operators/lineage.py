@@ -102,6 +102,8 @@ def connected_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         shared = nxt.groupBy("b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         if not chained.limit(1).collect() and not shared.limit(1).collect():
             break
+    else:
+        raise RuntimeError(f"the labels still change after {max_rounds} rounds")
     labels = e.select(F.col("b").alias("v"), F.col("a").alias("label"))
     roots = e.select(F.col("a").alias("v"), F.col("a").alias("label"))
     return labels.unionByName(roots).distinct()

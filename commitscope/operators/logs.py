@@ -34,10 +34,10 @@ def largest_response(log: DataFrame, method: str = "POST") -> DataFrame:
     missing size as 0); ties to the smaller `client,path` text."""
     rows = log.where(F.col("line").contains(method)).select(field(1).alias("client"), field(7).alias("path"),
                                                             field(10).alias("_size"))
-    size = F.coalesce(F.when(F.col("_size").rlike("^[0-9]+$"), F.col("_size").cast("decimal(38,0)")),
-                      F.lit(0).cast("decimal(38,0)"))
+    # whole numbers of any length compare by their digits without leading zeros
+    digits = F.coalesce(F.when(F.col("_size").rlike("^[0-9]+$"), F.regexp_replace("_size", "^0+", "")), F.lit(""))
     key = F.concat_ws(",", F.coalesce("client", F.lit("")), F.coalesce("path", F.lit("")))
-    return rows.orderBy(size.desc(), key.asc()).limit(1).select("client", "path")
+    return rows.orderBy(F.length(digits).desc(), digits.desc(), key.asc()).limit(1).select("client", "path")
 
 
 def top_client(log: DataFrame, method: str = "POST") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitscope.operators.ordered import position_within
@@ -50,16 +50,23 @@ def seq_positions(seq: DataFrame, key: str = "list_id", name: str = "idx") -> Da
     return position_within(_elements(seq, key), [key], ["pos"], name=name)
 
 
+def _first(elements: DataFrame, n: int, key: str, name: str) -> DataFrame:
+    """The first `n` rows per key with their 0-based position.  A task sends on
+    at most `n` rows of a key, so a very long list does no harm."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy("pos"))
+    return elements.withColumn(name, place).where(F.col(name) <= n).withColumn(name, F.col(name) - 1)
+
+
 def seq_first_n(seq: DataFrame, n: int = 10, key: str = "list_id") -> DataFrame:
     if n <= 0:
         return seq.where(F.lit(False)).select(key, F.lit(0).alias("idx"), "value")
-    return seq_positions(seq, key).where(F.col("idx") < n) \
+    return _first(_elements(seq, key), n, key, "idx") \
         .select(key, F.col("idx").cast("int").alias("idx"), "value")
 
 
 def _head_above(seq: DataFrame, x: int, n: int, key: str) -> DataFrame:
     above = _elements(seq, key).where(F.col("value") > x)
-    return position_within(above, [key], ["pos"], name="_k").where(F.col("_k") < n)
+    return _first(above, n, key, "_k")
 
 
 def seq_head_sum(seq: DataFrame, x: int = 25, n: int = 10, key: str = "list_id") -> DataFrame:

@@ -29,7 +29,7 @@ def raw_fields(df: DataFrame) -> DataFrame:
 
 
 def _digits(c: Column) -> Column:
-    return F.when(c.rlike("^[0-9]{1,18}$"), c.cast("bigint"))
+    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
 
 
 def parse_access_log(df: DataFrame) -> DataFrame:
@@ -56,12 +56,14 @@ def write_access_log_csv(df: DataFrame, path: str) -> None:
     a comma is quoted."""
     fields = raw_fields(df).orderBy("log_file", "line_no").select(
         *[F.coalesce(F.replace(F.col(c), F.lit('"'), F.lit("")), F.lit("")).alias(c) for c in CSV_FIELDS])
-    fields.write.mode("error").option("header", False).option("emptyValue", "").csv(path)
+    fields.write.mode("error").option("header", False).option("emptyValue", "") \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def read_access_log_csv(spark, path: str) -> DataFrame:
     schema = ", ".join(f"{c} string" for c in CSV_FIELDS)
-    df = spark.read.schema(schema).option("header", False).csv(path)
+    df = spark.read.schema(schema).option("header", False) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_FIELDS])
 
 

@@ -20,21 +20,34 @@ _PARSE_SCHEMA = StructType(COMMIT_TEXT_DATES.fields + [StructField(CORRUPT, Stri
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
+INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})$"
+
+
 def _instant(text) -> F.Column:
-    return F.try_to_timestamp(text)
+    """A full date and time with its zone; anything less is no instant."""
+    return F.when(text.rlike(INSTANT), F.try_to_timestamp(text))
+
+
+def _kind(value: F.Column, path: str) -> F.Column:
+    """Type name of a part of a variant, null if it is missing."""
+    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add `record` (the typed commit, NULL when invalid) and `reason`
     (NULL when valid) to each feed row."""
     j = F.from_json(F.col("line"), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    p = feed.select("seq_no", "file_name", "line", j.alias("j"))
+    # as the only element of an array, the line must be one JSON value with nothing after it
+    p = feed.select("seq_no", "file_name", "line", j.alias("j"),
+                    F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]"))).alias("v"))
+    single = _kind(F.col("v"), "$[0]").startswith("OBJECT") & _kind(F.col("v"), "$[1]").isNull()
     committed = _instant(F.col("j.commit.committer.date"))
     authored = _instant(F.col("j.commit.author.date"))
-    reason = (F.when(F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull() | (F.trim("line") == ""),
+    reason = (F.when(F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull() | ~F.coalesce(single, F.lit(False)),
                      F.lit("malformed json"))
-              .when(F.col("j.sha").isNull() | (F.col("j.sha") == ""), F.lit("missing sha"))
-              .when(F.col("j.url").isNull(), F.lit("missing url"))
+              .when(F.coalesce(_kind(F.col("v"), "$[0].sha") != "STRING", F.lit(True)) | (F.col("j.sha") == ""),
+                    F.lit("missing sha"))
+              .when(F.coalesce(_kind(F.col("v"), "$[0].url") != "STRING", F.lit(True)), F.lit("missing url"))
               .when(committed.isNull(), F.lit("unparsable commit date")))
     typed = F.col("j").dropFields(CORRUPT) \
         .withField("commit.committer.date", committed) \

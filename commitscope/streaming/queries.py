@@ -88,22 +88,13 @@ def distinct_geo_events(geo: DataFrame, delay: str = DELAY) -> DataFrame:
     return g.dropDuplicates(["sha", "created_at", "continent"])
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stream: the session's shuffle partitions,
-    at most one per core of the cluster.  A stream keeps the count of its
-    first start in its checkpoint for good, and every micro-batch runs one
-    state task per partition."""
-    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                      spark.sparkContext.defaultParallelism))
-
-
 def start_file_sink(result: DataFrame, path: str, checkpoint: str, mode: str = "append",
                     available_now: bool = False, processing_time: str | None = None,
                     state_partitions: int | None = None) -> StreamingQuery:
     """Start `result` into an exactly-once Parquet sink at `path`.
 
-    `state_partitions` sets the shuffle partitions the query starts with;
-    it only matters on the first start of a checkpoint."""
+    `state_partitions` sets the shuffle partitions the query starts with, by
+    default the session's; it only matters on the first start of a checkpoint."""
     w = result.writeStream.format("parquet").option("path", path) \
         .option("checkpointLocation", checkpoint).outputMode(mode)
     if available_now:
@@ -124,4 +115,4 @@ def start_file_sink(result: DataFrame, path: str, checkpoint: str, mode: str = "
 __all__ = ["commit_stream", "geo_stream", "feed_stream", "with_event_time", "daily_commits",
            "sliding_commit_sizes", "daily_repo_summary", "commit_geo_join", "weekly_changes_by_continent",
            "running_extension_counts", "running_status_changes", "added_then_removed",
-           "distinct_geo_events", "state_partitions", "start_file_sink"]
+           "distinct_geo_events", "start_file_sink"]

@@ -7,10 +7,10 @@ files into the stream's source folder, and the query is run with the
 checkpoint, so a replay also exercises stop and restart.
 
 Append-mode windows only close when the watermark passes them, and a finite
-stream's watermark stops at its last row.  `end_of_input` rows carry a
-far-future event time and pass the jobs' filters; they close every real
-window, while their own window never closes and they are removed from sink
-output by `END_SHA`.
+stream's watermark stops at its last row.  An end marker is one more row that
+passes the jobs' filters, timed after the latest event of the data by more
+than the longest window and the watermark delay.  It closes every real
+window, while its own never closes and so never reaches a sink.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from commitscope.schemas import COMMIT, GEO
 
 END_SHA = "end-of-input"
-END_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+# Longer than any window or event-time range of the streaming jobs.
+LONGEST_WINDOW = "15 days"
 END_URL = "https://end-of-input.invalid/repos/end-of-input/end-of-input/commits/end-of-input"
 
 
@@ -46,9 +47,17 @@ def slice_numbers(df: DataFrame, slices: int) -> DataFrame:
         .drop("_file", "_n", "_fi")
 
 
-def commit_end_marker(spark: SparkSession) -> DataFrame:
-    """One commit row that passes every commit job's filters, timed far ahead."""
-    person = {"name": END_SHA, "email": None, "date": END_TIME}
+def marker_time(latest: list[DataFrame], delay: str) -> dt.datetime:
+    """When an end marker must be timed; `latest` are one-column frames of event times."""
+    after = F.expr(f"interval '{delay}'") + F.expr(f"interval '{LONGEST_WINDOW}'")
+    times = [df.toDF("t").agg(F.unix_micros(F.max("t") + after)).first()[0] for df in latest]
+    micros = max((t for t in times if t is not None), default=0)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
+def commit_end_marker(spark: SparkSession, at: dt.datetime) -> DataFrame:
+    """One commit row that passes every commit job's filters."""
+    person = {"name": END_SHA, "email": None, "date": at}
     f = {"sha": END_SHA, "filename": "end-of-input.java", "status": "added", "additions": 1,
          "deletions": 0, "changes": 1, "blob_url": None, "raw_url": None, "contents_url": None,
          "patch": None}
@@ -61,8 +70,8 @@ def commit_end_marker(spark: SparkSession) -> DataFrame:
         .withColumn("_stored", F.struct(F.lit("~end").alias("file"), F.lit(0).cast("bigint").alias("row")))
 
 
-def geo_end_marker(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(END_SHA, END_TIME, "end-of-input")], GEO) \
+def geo_end_marker(spark: SparkSession, at: dt.datetime) -> DataFrame:
+    return spark.createDataFrame([(END_SHA, at, "end-of-input")], GEO) \
         .withColumn("_stored", F.struct(F.lit("~end").alias("file"), F.lit(0).cast("bigint").alias("row")))
 
 

@@ -84,14 +84,15 @@ def _pattern_step(window_us: int):
                         pending.append([int(ts), sha, int(pos), add, rem])
         pending.sort(key=lambda e: (e[0], e[1], e[2]))
         wm = state.getCurrentWatermarkMs() * 1000
-        out, keep = [], []
-        for i, (ts, sha, pos, add, rem) in enumerate(pending):
+        out, keep, removal = [], [], None
+        for event in reversed(pending):
+            ts, _, _, add, rem = event
             if ts + window_us > wm:
-                keep.append([ts, sha, pos, add, rem])
-            elif add:
-                nxt = next((e for e in pending[i + 1:] if e[4]), None)
-                if nxt is not None and nxt[0] < ts + window_us:
-                    out.append((ts, nxt[0]))
+                keep.append(event)
+            elif add and removal is not None and removal < ts + window_us:
+                out.append((ts, removal))
+            if rem:
+                removal = ts
         if keep:
             state.update((json.dumps(keep),))
             state.setTimeoutTimestamp(-(-(min(e[0] for e in keep) + window_us) // 1000))
@@ -99,18 +100,19 @@ def _pattern_step(window_us: int):
             state.remove()
         if out:
             yield pd.DataFrame({"repository": [key[0]] * len(out), "filename": [key[1]] * len(out),
-                                "added_at": pd.to_datetime([a for a, _ in out], unit="us", utc=True),
-                                "removed_at": pd.to_datetime([r for _, r in out], unit="us", utc=True)})
+                                "added_at": [a for a, _ in out], "removed_at": [r for _, r in out]})
     return step
 
 
 def added_then_removed(events: DataFrame, delay: str, window_hours: int = 24) -> DataFrame:
     """Stream form of the pattern over file events with an event-time
-    watermark of `delay` on `ts` and an event-time timeout per key."""
+    watermark of `delay` on `ts` and an event-time timeout per key.  Events pass
+    through pandas, which has no dates after 2262: a later one fails the query."""
     ev = adds_and_removals(events).withWatermark("ts", delay).select(
-        "repository", "filename", "ts", F.unix_micros("ts").alias("_ts_us"),
-        "sha", "file_pos", "status")
-    return ev.groupBy("repository", "filename").applyInPandasWithState(
+        "repository", "filename", "ts", F.unix_micros("ts").alias("_ts_us"), "sha", "file_pos", "status")
+    pairs = ev.groupBy("repository", "filename").applyInPandasWithState(
         _pattern_step(window_hours * 3600 * 1_000_000),
-        "repository string, filename string, added_at timestamp, removed_at timestamp",
+        "repository string, filename string, added_at bigint, removed_at bigint",
         "pending string", "append", GroupStateTimeout.EventTimeTimeout)
+    return pairs.select("repository", "filename", F.timestamp_micros("added_at").alias("added_at"),
+                        F.timestamp_micros("removed_at").alias("removed_at"))

@@ -20,12 +20,11 @@ def test_stream_in_arrivals_equals_batch(spark, name):
     assert sorted(streamed, key=repr) == sorted(batch, key=repr)
 
 
-def test_state_partitions_capped_and_session_setting_restored(spark, tmp_path):
+def test_session_setting_restored_after_a_stream_starts(spark, tmp_path):
     from commitscope.streaming import queries as sq
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "500")
     try:
-        assert sq.state_partitions(spark) == spark.sparkContext.defaultParallelism
         src = tmp_path / "src"
         spark.createDataFrame([("a", None, "Asia")], "sha string, created_at timestamp, continent string") \
             .write.parquet(str(src / "part"))
