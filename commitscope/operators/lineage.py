@@ -1,15 +1,13 @@
 """Parent links between commits, and the developer-repository graph.
 
 Iterative graph algorithms (connected components, distance to a base commit)
-run a fixed, logarithmic number of join rounds.  Each round's result is
+run few join rounds, until nothing changes.  Each round's result is
 checkpointed to the shared checkpoint folder, which keeps the plan small and
 lets a lost executor's work be recomputed from the last round only.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,40 +131,48 @@ def repo_fork_families(raw: DataFrame) -> DataFrame:
     return fam.join(sizes, "family").select("repo", "family", "family_size")
 
 
+def _fewest_steps(links):
+    """The links of one commit with only the shortest to each target."""
+    ordered = F.sort_array(F.flatten(F.collect_list(links)))
+    return F.filter(ordered, lambda x, i: (i == 0) | (x["u"] != F.get(ordered, i - 1)["u"]))
+
+
 def commit_ancestry_depth(raw: DataFrame) -> DataFrame:
     """Fewest parent steps from each distinct sha back to a base commit (one
     with no known parent); NULL when no base is reachable.
 
-    Frontier doubling: after round k every unresolved node holds the set of
-    ancestors exactly 2^k steps away and every node closer than 2^k to a base
-    has its depth.  A round joins the frontier with itself (doubling the
-    step) and with the resolved depths, so a history of depth d takes about
-    log2(d) rounds instead of d.
+    Every commit holds its shortest way found so far and links with a length
+    to commits that may offer a shorter one, at first its parents.  A round
+    takes over the way of each linked commit, and replaces a link to a commit
+    with a single link by one that skips it.  Lines of commits thus halve each
+    round, also those that only part and merge again.  A commit never has more
+    links than parents, so a round writes no more than the history itself.
     """
-    spark = raw.sparkSession
-    checkpoint_root(spark)
-    nodes = raw.select("sha").distinct()
+    checkpoint_root(raw.sparkSession)
+    nodes = raw.select(F.col("sha").alias("v")).distinct()
     refs = raw.select(F.col("sha").alias("v"), F.explode("parents.sha").alias("u")).distinct()
-    kept = refs.join(nodes.select(F.col("sha").alias("u")), "u", "left_semi").checkpoint()
-    n_parents = kept.groupBy("v").agg(F.count(F.lit(1)).alias("n_parents"))
-    resolved = nodes.join(kept.select(F.col("v").alias("sha")), "sha", "left_anti") \
-        .select(F.col("sha").alias("v"), F.lit(0).cast("bigint").alias("depth")).checkpoint()
-    frontier = kept.join(resolved.select("v"), "v", "left_anti").checkpoint()
-    n_nodes = nodes.count()
-    rounds = max(1, math.ceil(math.log2(max(n_nodes, 2))) + 1)
-    step = 1
-    for _ in range(rounds):
-        cand = frontier.join(resolved.select(F.col("v").alias("u"), F.col("depth").alias("du")), "u") \
-            .groupBy("v").agg((F.min("du") + F.lit(step)).alias("depth"))
-        doubled = frontier.alias("f").join(frontier.alias("g"), F.col("f.u") == F.col("g.v")) \
-            .select(F.col("f.v").alias("v"), F.col("g.u").alias("u")).distinct()
-        # only the new depths are written; `resolved` stays a union of
-        # checkpointed pieces, one per round, so its lineage stays shallow
-        resolved = resolved.unionByName(cand.checkpoint())
-        frontier = doubled.join(resolved.select("v"), "v", "left_anti").checkpoint()
-        step *= 2
-        if not frontier.limit(1).collect():
+    parents = refs.join(nodes.select(F.col("v").alias("u")), "u", "left_semi").groupBy("v") \
+        .agg(F.collect_list(F.struct("u", F.lit(1).cast("bigint").alias("w"))).alias("links"))
+    state = nodes.join(parents, "v", "left").select(
+        "v", F.when(F.col("links").isNull(), 0).cast("bigint").alias("depth"),
+        F.coalesce("links", F.array().cast("array<struct<u:string,w:bigint>>")).alias("links"),
+        F.coalesce(F.size("links"), F.lit(0)).cast("bigint").alias("n_parents")).checkpoint()
+    n = state.count()
+    before = None
+    while True:
+        found = state.where(F.size("links") > 0).agg(
+            F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "depth", "links"))).first()
+        if not found[0] or found == before:  # what still has links then lies on a cycle or leads into one
             break
-    out = nodes.join(resolved.select(F.col("v").alias("sha"), "depth"), "sha", "left") \
-        .join(n_parents.select(F.col("v").alias("sha"), "n_parents"), "sha", "left")
-    return out.select("sha", "depth", F.coalesce("n_parents", F.lit(0)).cast("bigint").alias("n_parents"))
+        before = found
+        linked = state.select("v", "depth", "n_parents", F.inline("links"))
+        ahead = state.select(F.col("v").alias("u"), F.col("depth").alias("_depth"), F.col("links").alias("_links"))
+        skipped = F.when(F.size("_links") > 1, F.array(F.struct("u", "w"))).otherwise(
+            F.transform("_links", lambda x: F.struct(x["u"].alias("u"), (x["w"] + F.col("w")).alias("w"))))
+        moved = linked.join(ahead, "u").groupBy("v").agg(
+            F.min(F.least("depth", F.col("w") + F.col("_depth"))).alias("depth"),
+            _fewest_steps(skipped).alias("links"), F.first("n_parents").alias("n_parents"))
+        # no shortest way returns to its start or is longer than the history
+        useful = F.filter("links", lambda x: (x["u"] != F.col("v")) & (x["w"] < F.coalesce("depth", F.lit(n))))
+        state = state.where(F.size("links") == 0).unionByName(moved.withColumn("links", useful)).checkpoint()
+    return state.select(F.col("v").alias("sha"), "depth", "n_parents")
