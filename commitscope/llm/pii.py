@@ -33,8 +33,6 @@ PATTERNS = {
     "name": rf"(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
 }
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
-# What a text must have to hold an entity; quicker to look for than the entities.
-HINT = r"[@0-9]|(?<!\p{L})(?:M[rsio]|Herr |Frau |S[re]|Госп)"
 
 LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
 FIRST_NAMES = {
@@ -122,7 +120,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     """
     columns = [F.col(c) for c in docs.columns]
     body = F.coalesce(F.col(text), F.lit(""))
-    has = body.rlike(HINT) & body.rlike(ANY)
+    has = body.rlike(ANY)
     row = F.struct(*columns).alias("row")
     # the pieces between entities, and the entities: one piece more than entities
     found = docs.where(has).select(row, F.regexp_extract_all(body, F.lit(ANY), F.lit(0)).alias("entities")) \

@@ -63,6 +63,13 @@ def test_entities_get_distinct_and_stable_surrogates(spark):
     assert pii.assign_surrogates(many, "k").select("surrogate").distinct().count() == 3000
 
 
+def test_each_kind_is_found_in_a_text_with_nothing_else(spark):
+    titles = "Mr Herr Monsieur Señor Sr Господин Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа".split()
+    texts = [f"so {title} Dupont da" for title in titles] + ["key " + "abcdef" * 6]  # a made-up key without digits
+    rows = pii.replace_entities(frame(spark, texts), "secret").collect()
+    assert len(rows) == len(texts) and not [r.text for r in rows if "Dupont" in r.text or "abcdef" * 6 in r.text]
+
+
 def test_shingle_classes_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(5)
     texts = list(ODD)
