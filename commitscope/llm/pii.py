@@ -19,18 +19,28 @@ from pyspark.sql import functions as F
 
 from commitscope.session import checkpoint_root
 
-MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)"
-FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
+MALE = r"(?:Mr|M(?=\.)|Herr|Monsieur|Señor|Sr|Господин)"
+FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Госпожа)"
+GAP = r"[ \xA0]"
+TITLE = rf"(?:{MALE}|{FEMALE})\.?[\s\xA0](?:(?:Dr|Prof)\b\.?{GAP})*"
+# What may stand before each word of a name: initials, and particles of surnames.
+BEFORE = rf"(?:(?:\p{{Lu}}\.(?:-?\p{{Lu}}\.)*|von|van|vom|zu|zur|der|den|ter|de|del|della|di|da|dos|du|la|le|el|al|bin){GAP})*"
+WORD = r"(?:\p{L}['’])?\p{Lu}[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)*"
+DATE = r"\d\d[./ -]\d\d[./ -](?:19|20)\d\d(?!\d)|\d\d[./-]\d\d[./-]\d\d(?![./-]?\d)"
 # Tried from left to right where a word or number begins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "secret": r"[0-9a-fA-F]{32,128}+(?![\p{L}\p{N}])",
+    "secret": r"[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
-    "phone": r"\+\d{1,3}(?:[ .-]?\(\d{2,4}\))?(?:[ .-]?\d{2,5}){2,5}(?!\d)",
-    "card": r"(?<!\d\.)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
+    # three, three and four digits, as in North America
+    "grouped phone": r"(?<!\d[.,/-])(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?\d{3}[ .-]?|\d{3}[ .-]\d{3}[ .-])\d{4}(?![.-]?\d)",
+    "card": r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
     "ssn": r"(?<!\d-)\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
+    "international phone": r"(?:\+\d|(?<!\d[.,/-])00[1-9])(?:[ ./()-]{0,3}\d){6,15}(?!\d)",
+    # with the zero that is dialled before an area code
+    "national phone": rf"(?<!\d[.,/-])(?!{DATE})(?:0[1-9](?:(?: / |[ ./-])?\d){{7,12}}|\(0\d{{1,4}}\)(?:(?: / |[ ./-])?\d){{5,10}})(?!\d)",
+    "name": rf"{TITLE}{BEFORE}{WORD}(?:{GAP}{BEFORE}{WORD}){{0,3}}",
 }
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 

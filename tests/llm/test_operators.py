@@ -70,6 +70,19 @@ def test_each_kind_is_found_in_a_text_with_nothing_else(spark):
     assert len(rows) == len(texts) and not [r.text for r in rows if "Dupont" in r.text or "abcdef" * 6 in r.text]
 
 
+def test_each_written_form_is_found_whole(spark):
+    # made-up numbers, keys and names
+    found = ["(555) 123-4567", "555-123-4567", "030 12345678", "+49 (0)30 12345678", "+33 1 23 45 67 89", "01 23 45 67 89",
+             "0049 30 12345678", "3782 822463 10005", "4111-1111-1111-1111", "ab12" * 64, "Mr. McDonald", "Mr. O'Brien",
+             "Mr. J. Smith", "Frau Müller-Lüdenscheid", "Frau von der Leyen", "Herr Dr. Klein", "Señor Juan Carlos García"]
+    plain = ["01.02.2024 12:30", "2024-01-02 10:11:12", "3.0123456789", "978-3-16-148410-0", "100 000 000"]
+    rows = frame(spark, [f"so {t}, da" for t in found + plain]) \
+        .select("doc_id", F.regexp_extract_all("text", F.lit(pii.ANY), F.lit(0)).alias("found")).collect()
+    assert {r.doc_id: r.found for r in rows} == dict(enumerate([[t] for t in found] + [[] for _ in plain]))
+    kept = pii.replace_entities(frame(spark, [f"so {t}, da" for t in found]), "secret").collect()
+    assert len(kept) == len(found) and not [r.text for r in kept if found[r.doc_id].split()[-1] in r.text]
+
+
 def test_shingle_classes_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(5)
     texts = list(ODD)
