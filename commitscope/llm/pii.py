@@ -4,9 +4,13 @@ Detected are e-mail addresses, IPv4 addresses, phone numbers, payment card
 and social security numbers, IBANs, long hexadecimal secrets and titled
 personal names.  A surrogate is derived from a secret key and the entity, so
 every mention of an entity in the corpus gets the same one.  It keeps the
-entity's format: digits stay digits, letters stay letters of their script,
+mention's format: digits stay digits, letters stay letters of their script,
 separators and country codes stay, a name keeps its title, gender and script.
 
+Numbers are the same entity however their digits are grouped.  First names and
+surnames are entities of their own, so a person keeps the surname where the
+first name is left out.
+
 All distinct entities of the corpus are assigned together.  A candidate that
 equals another entity's surrogate or a real entity is drawn again, so
 different entities stay different and no surrogate names a real one.
@@ -14,6 +18,8 @@ different entities stay different and no surrogate names a real one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +48,16 @@ PATTERNS = {
     "national phone": rf"(?<!\d[.,/-])(?!{DATE})(?:0[1-9](?:(?: / |[ ./-])?\d){{7,12}}|\(0\d{{1,4}}\)(?:(?: / |[ ./-])?\d){{5,10}})(?!\d)",
     "name": rf"{TITLE}{BEFORE}{WORD}(?:{GAP}{BEFORE}{WORD}){{0,3}}",
 }
+# A word of a name with all that stands before it; the first of them begins with the title.
+NAME_START = rf"(?:^{TITLE}|{GAP}){BEFORE}"
+# Digits and letters of a number; a bracketed zero belongs to its format.
+SIGN = r"[0-9A-Za-z](?<!\(0(?=\)))"
+IP = r"^(?:\d{1,3}\.){3}\d{1,3}$"
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 
 LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
+CAPITALS = [LATIN.upper(), CYRILLIC.upper(), "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝČŁŚŠŻŽ"]
 FIRST_NAMES = {
     ("male", "latin"): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Paul"],
     ("female", "latin"): ["Alma", "Clara", "Diana", "Emma", "Flora", "Greta", "Irene", "Julia", "Laura", "Nora", "Olivia", "Sara"],
@@ -77,34 +90,80 @@ def _kept_start(entity: Column, pattern: str, seed: Column) -> Column:
 
 
 def _name(entity: Column, seed: Column, attempt: int) -> Column:
-    """Title, a first name of the same gender and script, and a surname that grows with the attempts."""
-    choice = None
-    for (gender, script), names in FIRST_NAMES.items():
-        family = [_pick(seed, k + 1, SYLLABLES[script]) for k in range(3 + attempt)]
-        fits = entity.rlike(f"(?iu)^{MALE if gender == 'male' else FEMALE}[. ]") \
-            & (entity.rlike(r"\p{IsCyrillic}") if script == "cyrillic" else ~entity.rlike(r"\p{IsCyrillic}"))
-        made = F.concat_ws(" ", F.regexp_extract(entity, r"^\S+", 0), _pick(seed, 0, names), F.concat(*family))
-        choice = F.when(fits, made) if choice is None else choice.when(fits, made)
+    """A first name of the same gender or a surname, in the same script; more attempts make longer ones."""
+    choice = F.when(F.lit(False), F.lit(""))
+    for script, syllables in SYLLABLES.items():
+        fits = entity.rlike(r"\p{IsCyrillic}") if script == "cyrillic" else ~entity.rlike(r"\p{IsCyrillic}")
+        family = [_pick(seed, k + 1, syllables) for k in range(3 + attempt)]
+        choice = choice.when(fits & entity.startswith("family "), F.concat(F.lit("family "), *family))
+        for gender in ("male", "female"):
+            given = [_pick(seed, k, FIRST_NAMES[gender, script]) for k in range(1 + attempt)]
+            choice = choice.when(fits & entity.startswith(f"{gender} "), F.concat_ws(" ", F.lit(gender), *given))
     return F.lower(choice)
 
 
+def _entity(mention: Column) -> Column:
+    """What a mention other than a name stands for, whatever its format."""
+    signs = F.lower(F.regexp_replace(mention, r"\(0\)|[^0-9A-Za-z]", ""))
+    return F.when(mention.contains("@") | mention.rlike(IP), F.lower(mention)) \
+        .when(mention.startswith("+"), F.concat(F.lit("+"), signs)) \
+        .when(signs.rlike(r"^00[1-9]\d{6,15}$"), F.concat(F.lit("+"), F.substr(signs, F.lit(3)))) \
+        .when(signs.rlike(r"^1\d{10}$"), F.concat(F.lit("+"), signs)) \
+        .when(signs.rlike(r"^[1-9]\d{9}$"), F.concat(F.lit("+1"), signs)).otherwise(signs)
+
+
+def _parts(mention: Column) -> Column:
+    """The pieces of a mention with an entity each: words of a name, or the whole of anything else.
+
+    A piece is `kept`, which stays but for initials, and `said`, which stands for `entity`.
+    """
+    gender = F.when(mention.rlike(rf"^{MALE}[.\s\xA0]"), F.lit("male ")).otherwise(F.lit("female "))
+    words = F.regexp_extract_all(mention, F.lit(NAME_START + WORD), F.lit(0))
+
+    def word(part, at):
+        kept = F.regexp_extract(part, f"^{NAME_START}", 0)
+        said = F.substr(part, F.length(kept) + 1)
+        first = (at == 0) & (F.size(words) > 1) & kept.rlike(f"^{TITLE}$")
+        return F.struct(kept.alias("kept"), said.alias("said"),
+                        F.concat(F.when(first, gender).otherwise(F.lit("family ")), F.lower(said)).alias("entity"))
+
+    other = F.struct(F.lit("").alias("kept"), mention.alias("said"), _entity(mention).alias("entity"))
+    return F.when(mention.rlike(f"^{TITLE}"), F.transform(words, word)).otherwise(F.array(other))
+
+
+def _written(kept: Column, said: Column, entity: Column, made: Column, key: str) -> Column:
+    """The surrogate `made` in the format of the piece that it replaces."""
+    # initials move along the alphabet, so that different ones stay different
+    step = int(hashlib.sha256(key.encode()).hexdigest(), 16)
+    moved = "".join(a[1 + step % (len(a) - 1):] + a[:1 + step % (len(a) - 1)] for a in CAPITALS)
+    title = F.regexp_extract(kept, f"^(?:{TITLE})?", 0)
+    before = F.concat(title, F.translate(F.substr(kept, F.length(title) + 1), "".join(CAPITALS), moved))
+    name = F.initcap(F.regexp_replace(made, "^[a-z]+ ", ""))
+    # a number may be written without its country code or with zeros before it
+    around = F.split(said, SIGN, -1)
+    signs = F.right(F.concat(F.lit("00"), F.ltrim(made, F.lit("+"))), F.size(around) - 1)
+    number = F.array_join(F.zip_with(around, F.split(signs, ""), lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))), "")
+    text = F.when(entity.contains(" "), name).when(entity.rlike(r"[@.]"), made).otherwise(number)
+    return F.concat(before, F.when(said == F.upper(said), F.upper(text)).otherwise(text))
+
+
 def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
-    """Candidate for a lower-case entity; another attempt gives another candidate."""
+    """Candidate for an entity as `_parts` gives it; another attempt gives another candidate."""
     seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), entity), 256)
     octets = [F.pmod(F.xxhash64(seed, F.lit(k)), F.lit(254)) + 1 for k in range(4)]
     top_level = F.regexp_extract(entity, r"\.[a-z]+$", 0)
     return F.when(entity.contains("@"), F.concat(
         _scrambled(F.substr(entity, F.lit(1), F.length(entity) - F.length(top_level)), seed), top_level)) \
         .when(entity.rlike(r"^[0-9a-f]{32,}$"), _scrambled(entity, seed, letters="abcdef")) \
-        .when(entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat_ws(".", *octets)) \
-        .when(entity.rlike(r"^\+"), _kept_start(entity, r"^\+\d{1,3}", seed)) \
+        .when(entity.rlike(IP), F.concat_ws(".", *octets)) \
+        .when(entity.rlike(r"^\+"), _kept_start(entity, COUNTRY, seed)) \
         .when(entity.rlike(r"^\d"), _kept_start(entity, r"^\d", seed)) \
         .when(entity.rlike(r"^[a-z]{2}\d{2}"), _kept_start(entity, r"^[a-z]{2}", seed)) \
         .otherwise(F.coalesce(_name(entity, seed, attempt), _scrambled(entity, seed)))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Distinct `entity` strings (lower case) with their `surrogate`, all different and none a given entity."""
+    """Distinct `entity` strings with their `surrogate`, all different and none a given entity."""
     checkpoint_root(entities.sparkSession)
     waiting = real = entities.select("entity").distinct().checkpoint()
     done = None
@@ -136,14 +195,16 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     found = docs.where(has).select(row, F.regexp_extract_all(body, F.lit(ANY), F.lit(0)).alias("entities")) \
         .withColumn("list", F.sha2(F.to_json("entities"), 256))
     lists = found.select("list", "entities").groupBy("list").agg(F.first("entities").alias("entities"))
-    mentions = lists.select("list", F.posexplode("entities").alias("at", "mention")) \
-        .withColumn("entity", F.lower("mention"))
-    assigned = assign_surrogates(mentions, key)
-    # a surrogate is written as its mention is: capitals throughout, at the start of names, or none
-    written = F.when(F.col("mention") == F.upper("mention"), F.upper("surrogate")) \
-        .when(F.col("mention").rlike(r"^\p{Lu}\p{Ll}+\.? \p{Lu}"), F.initcap("surrogate")).otherwise(F.col("surrogate"))
-    replaced = mentions.join(assigned, "entity").groupBy("list") \
-        .agg(F.sort_array(F.collect_list(F.struct("at", written.alias("s"))))["s"].alias("surrogates"))
+    mentions = lists.select("list", F.posexplode("entities").alias("at", "mention"))
+    parts = mentions.select("list", "at", F.posexplode(_parts(F.col("mention"))).alias("nth", "part")) \
+        .select("list", "at", "nth", "part.*")
+    assigned = assign_surrogates(parts, key)
+    written = _written(*map(F.col, ("kept", "said", "entity", "surrogate")), key)
+    # a null character, which no mention has, begins each mention
+    marked = F.concat(F.when(F.col("nth") == 0, F.lit("\0")).otherwise(F.lit("")), written)
+    replaced = parts.join(assigned, "entity").groupBy("list") \
+        .agg(F.sort_array(F.collect_list(F.struct("at", "nth", marked.alias("s"))))["s"].alias("s")) \
+        .select("list", F.split(F.substr(F.array_join("s", ""), F.lit(2)), "\0", -1).alias("surrogates"))
     pieces = F.split(F.col("row")[text], ANY, -1)
     whole = F.array_join(F.zip_with(pieces, F.col("surrogates"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = found.drop("entities").join(replaced, "list").select(

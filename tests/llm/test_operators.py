@@ -6,6 +6,7 @@ All texts, names, numbers and labels are made up for the tests.
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -83,6 +84,25 @@ def test_each_written_form_is_found_whole(spark):
     assert len(kept) == len(found) and not [r.text for r in kept if found[r.doc_id].split()[-1] in r.text]
 
 
+def test_mentions_of_one_entity_agree_in_their_own_format(spark):
+    # made-up people and numbers
+    texts = ["Frau Eva Klein|Frau Klein|Frau Anna Klein|Herr Dr. Klein|Mr. J. KLEIN|Frau Eva Groß",
+             "4111 1111 1111 1111|4111111111111111|4111-1111-1111-1111",
+             "+49 (0)30 12345678|+49 30 1234-5678|0049 30 12345678|+493012345678",
+             "(555) 123-4567|555-123-4567|+1 555 123 4567", "DE89 3704 0044 0532 0130 00|DE89370400440532013000"]
+    rows = {r.doc_id: r.text.split("|") for r in pii.replace_entities(frame(spark, texts), "secret").collect()}
+    eva, short, anna, doctor, capitals, other = (t.split() for t in rows[0])
+    assert eva[2] == short[1] == anna[2] == doctor[2] == capitals[2].capitalize() != other[2] and capitals[2].isupper()
+    assert eva[1] == other[1] != anna[1] and doctor[:2] == ["Herr", "Dr."] and capitals[1] != "J."
+    for i in range(1, 5):
+        before = texts[i].split("|")
+        shape = [["".join("9" if c.isdigit() else c for c in t) for t in row] for row in (before, rows[i])]
+        assert shape[0] == shape[1]
+        signs = [re.sub(r"\(0\)|\W", "", t) for t in rows[i]]
+        assert len({t[-10:] for t in signs}) == 1 and signs[0] != re.sub(r"\(0\)|\W", "", before[0])
+    assert rows[2][0].startswith("+49 (0)") and rows[2][2].startswith("0049 ") and rows[3][2].startswith("+1 ")
+
+
 def test_shingle_classes_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(5)
     texts = list(ODD)
