@@ -26,8 +26,6 @@ DELAY = sq.DELAY
 # more arrivals mimic a live stream, where rows later than `delay` behind the
 # newest row already seen may be dropped.
 SLICES = 1
-# State partitions of a replay; a stream keeps this count in its checkpoint for good.
-STATE_PARTITIONS = 8
 EVENT_TIMES = {"repo_commits": "commit.committer.date", "commit_geo": "created_at"}
 
 
@@ -39,7 +37,7 @@ def _exact_glob(path: str) -> str:
 
 def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: str,
                  build: Callable[[dict[str, DataFrame]], DataFrame], closing: str | None = None,
-                 mode: str = "append", slices: int = SLICES, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
+                 mode: str = "append", slices: int = SLICES, state_partitions: int | None = None) -> DataFrame:
     """Run `build`'s query over `tables` (stream name to stored table name)
     as streams and return the sink read back.
 
@@ -49,6 +47,8 @@ def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: st
     With several arrivals each table is cut into slices of its stored order
     that are written into the source folder one after another.  `closing` is
     the query's watermark delay if windows are to be closed at the end.
+    `state_partitions` is by default the session's number of shuffle partitions;
+    a stream keeps it in its checkpoint for good.
     """
     base = job_folder(spark, job)
     frames = {k: stored_order(read_table(spark, root, t)) for k, t in tables.items()}

@@ -1,6 +1,9 @@
 """Streams fed in several arrivals, each a restart from the checkpoint,
 return what their batch form returns over the same (time-ordered) rows."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from commitscope.jobs import find_job
@@ -35,3 +38,14 @@ def test_session_setting_restored_after_a_stream_starts(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / "sink")).count() == 1
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_replay_keeps_state_in_as_many_partitions_as_the_session_shuffles(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        sink = find_job("stream_commit_geo")(spark, data_root("sf0.001")).inputFiles()[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = Path(urlparse(sink).path).parents[1] / "checkpoint/state/0"
+    assert {p.name for p in state.iterdir() if p.name.isdigit()} == {"0", "1", "2"}
