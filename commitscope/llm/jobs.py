@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitscope.llm import byte_bpe, language_id, metric_tree, mixing, pii, quality_classifier, quality_rules, shingle_join, toxicity, warc
+from commitscope.llm import (
+    byte_bpe, circulant_minhash, filter_audit, language_id, metric_tree, mixing, pii, quality_classifier, quality_rules,
+    shingle_join, spelling, toxicity, warc,
+)
 from commitscope.llm.common import fold
 from commitscope.session import job_folder
 from commitscope.sources.tables import read_table
@@ -91,3 +94,19 @@ def mixture_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often each document comes in a mixture that lifts the corpus's small languages."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     return mixing.with_rates(docs, language_id.train(docs))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source at each step of each of their orders."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
+    return filter_audit.filter_orders(filter_audit.failure_counts(docs, read_table(spark, root, "labels")))
+
+
+def minhash_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Shingles of every document, its class of near copies by MinHash, and whether it is the one to keep."""
+    return circulant_minhash.near_duplicates(_texts(spark, root))
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words of all documents with the more frequent spelling that each is a variant of."""
+    return spelling.spelling_variants(_texts(spark, root))
