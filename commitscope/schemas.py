@@ -35,19 +35,6 @@ COMMIT = _struct(
     ("stats", STATS), ("files", ArrayType(FILE, True)),
 )
 
-# The same record with every date kept as text, for validating raw JSON:
-# a date that does not parse can then be told apart from an absent one.
-_PERSON_TEXT = _struct(("name", StringType()), ("email", StringType()), ("date", StringType()))
-COMMIT_TEXT_DATES = _struct(
-    ("sha", StringType()), ("_id", StringType()), ("node_id", StringType()), ("url", StringType()),
-    ("commit", _struct(("author", _PERSON_TEXT), ("committer", _PERSON_TEXT),
-                       ("message", StringType()), ("tree", _struct(("sha", StringType()))),
-                       ("comment_count", LongType()), ("verification", VERIFICATION))),
-    ("author", ACCOUNT), ("committer", ACCOUNT),
-    ("parents", ArrayType(_struct(("sha", StringType())), True)),
-    ("stats", STATS), ("files", ArrayType(FILE, True)),
-)
-
 GEO = _struct(("sha", StringType()), ("created_at", TimestampType()), ("continent", StringType()))
 
 FEED = _struct(("seq_no", LongType()), ("file_name", StringType()), ("line", StringType()))

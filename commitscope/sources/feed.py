@@ -1,61 +1,49 @@
 """The raw JSON-lines commit feed: parsing, validation and quarantine.
 
-Each line is parsed JVM-side with `from_json` against the fixed commit
-schema (dates kept as text first, so an unparsable date can be told apart
-from an absent one).  A line is valid when it is one JSON object with a
-non-empty `sha`, a `url` and a committer date that parses as an ISO instant.
-Invalid lines keep their `seq_no` and `file_name` and get a reason.
+Each line is parsed JVM-side against the fixed commit schema, with dates kept
+as text first, so an unparsable date can be told apart from an absent one.  A
+line is valid when it is one JSON object with a non-empty text `sha`, a text
+`url` and a committer date that is an ISO instant.  Optional fields never make
+a line invalid: one that cannot be read as its type is NULL.  Invalid lines
+keep their `seq_no` and `file_name` and get a reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from commitscope.schemas import COMMIT_TEXT_DATES
+from commitscope.schemas import COMMIT
+from commitscope.sources.typed import instant, is_object, kind, only_value, with_text_dates
 
-CORRUPT = "_corrupt"
-_PARSE_SCHEMA = StructType(COMMIT_TEXT_DATES.fields + [StructField(CORRUPT, StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+ODD = "_odd"
+_PARSED = StructType([*with_text_dates(COMMIT), StructField(ODD, StringType())])
 
 
-INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})$"
-
-
-def _instant(text) -> F.Column:
-    """A full date and time with its zone; anything less is no instant."""
-    return F.when(text.rlike(INSTANT), F.try_to_timestamp(text))
-
-
-def _kind(value: F.Column, path: str) -> F.Column:
-    """Type name of a part of a variant, null if it is missing."""
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+def _array(name: str) -> Column:
+    """An array of the record.  If the parser met an odd value it may have given
+    up a whole array, whose elements are then read one by one."""
+    texts = F.try_variant_get("v", f"$[0].{name}", "array<string>")
+    each = F.transform(texts, lambda x: F.from_json(x, COMMIT[name].dataType.elementType))
+    return F.coalesce(F.col(f"j.{name}"), F.when(F.col(f"j.{ODD}").isNotNull(), each), F.array())
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add `record` (the typed commit, NULL when invalid) and `reason`
     (NULL when valid) to each feed row."""
-    j = F.from_json(F.col("line"), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    # as the only element of an array, the line must be one JSON value with nothing after it
-    p = feed.select("seq_no", "file_name", "line", j.alias("j"),
-                    F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]"))).alias("v"))
-    single = _kind(F.col("v"), "$[0]").startswith("OBJECT") & _kind(F.col("v"), "$[1]").isNull()
-    committed = _instant(F.col("j.commit.committer.date"))
-    authored = _instant(F.col("j.commit.author.date"))
-    reason = (F.when(F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull() | ~F.coalesce(single, F.lit(False)),
-                     F.lit("malformed json"))
-              .when(F.coalesce(_kind(F.col("v"), "$[0].sha") != "STRING", F.lit(True)) | (F.col("j.sha") == ""),
-                    F.lit("missing sha"))
-              .when(F.coalesce(_kind(F.col("v"), "$[0].url") != "STRING", F.lit(True)), F.lit("missing url"))
-              .when(committed.isNull(), F.lit("unparsable commit date")))
-    typed = F.col("j").dropFields(CORRUPT) \
-        .withField("commit.committer.date", committed) \
-        .withField("commit.author.date", authored) \
-        .withField("parents", F.coalesce(F.col("j.parents"), F.array())) \
-        .withField("files", F.coalesce(F.col("j.files"), F.array()))
-    return p.select("seq_no", "file_name", reason.alias("reason"),
-                    F.when(reason.isNull(), typed).alias("record"))
+    p = feed.select("seq_no", "file_name", only_value("line").alias("v"),
+                    F.from_json("line", _PARSED, {"columnNameOfCorruptRecord": ODD}).alias("j"))
+    is_text = lambda name: F.coalesce(kind(F.col("v"), f"$[0].{name}") == "STRING", F.lit(False))
+    record = F.col("j").dropFields(ODD) \
+        .withField("commit.committer.date", instant(F.col("j.commit.committer.date"))) \
+        .withField("commit.author.date", instant(F.col("j.commit.author.date"))) \
+        .withField("parents", _array("parents")).withField("files", _array("files"))
+    reason = (F.when(~is_object("v"), F.lit("malformed json"))
+              .when(~is_text("sha") | (F.col("j.sha") == ""), F.lit("missing sha"))
+              .when(~is_text("url"), F.lit("missing url"))
+              .when(instant(F.col("j.commit.committer.date")).isNull(), F.lit("unparsable commit date")))
+    return p.select("seq_no", "file_name", reason.alias("reason"), F.when(reason.isNull(), record).alias("record"))
 
 
 def valid_commits(parsed: DataFrame) -> DataFrame:
