@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitscope.operators import collaboration
 from commitscope.operators import lineage as ops
 from commitscope.session import job_folder
 from commitscope.sources.tables import read_table
@@ -49,3 +50,19 @@ def commit_ancestry_depth(spark, root):
 
 def repo_fork_families(spark, root):
     return ops.repo_fork_families(_commits(spark, root))
+
+
+def developer_identities(spark, root):
+    return collaboration.developer_identities(_commits(spark, root))
+
+
+def repo_bus_factor(spark, root):
+    return collaboration.repo_bus_factor(_commits(spark, root))
+
+
+def co_changed_files(spark, root):
+    return collaboration.co_changed_files(_commits(spark, root))
+
+
+def dev_repo_pagerank(spark, root):
+    return collaboration.dev_repo_pagerank(_commits(spark, root))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from commitscope.operators import logs as ops
+from commitscope.operators import sessions
 from commitscope.session import job_folder
 from commitscope.sources import access_log as al
 from commitscope.sources.tables import read_table
@@ -58,3 +59,8 @@ def heavy_hitter_clients(spark, root):
 
 def not_found_paths(spark, root):
     return ops.not_found_paths(_access(spark, root))
+
+
+def client_sessions(spark, root):
+    """Visits of each client over all servers and rotated files."""
+    return sessions.client_sessions(al.parse_access_log(_access(spark, root)))

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitscope.operators.sessions import DEVELOPER_GAP
 from commitscope.session import job_folder
 from commitscope.sources.tables import read_table, table_path
 from commitscope.streaming import queries as sq
@@ -37,7 +38,8 @@ def _exact_glob(path: str) -> str:
 
 def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: str,
                  build: Callable[[dict[str, DataFrame]], DataFrame], closing: str | None = None,
-                 mode: str = "append", slices: int = SLICES, state_partitions: int | None = None) -> DataFrame:
+                 mode: str = "append", slices: int = SLICES, state_partitions: int | None = None,
+                 start_totals: Callable | None = None) -> DataFrame:
     """Run `build`'s query over `tables` (stream name to stored table name)
     as streams and return the sink read back.
 
@@ -48,7 +50,8 @@ def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: st
     that are written into the source folder one after another.  `closing` is
     the query's watermark delay if windows are to be closed at the end.
     `state_partitions` is by default the session's number of shuffle partitions;
-    a stream keeps it in its checkpoint for good.
+    a stream keeps it in its checkpoint for good.  `start_totals` starts a query
+    of running totals, which writes its own result.
     """
     base = job_folder(spark, job)
     frames = {k: stored_order(read_table(spark, root, t)) for k, t in tables.items()}
@@ -81,6 +84,8 @@ def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: st
 
     def start():
         out = build(sources())
+        if start_totals:
+            return start_totals(out, sink, ckpt, available_now=True)
         schema["out"] = out.schema
         return sq.start_file_sink(out, sink, ckpt, mode, available_now=True, state_partitions=state_partitions)
 
@@ -95,6 +100,8 @@ def run_replayed(spark: SparkSession, job: str, tables: dict[str, str], root: st
         run_once(start)
     else:
         replay({k: (frames[k], folders[k]) for k in tables}, start, slices=slices, markers=markers)
+    if start_totals:
+        return spark.read.parquet(f"{sink}/rows").drop("batch")
     return spark.read.schema(schema["out"]).parquet(sink)
 
 
@@ -142,18 +149,21 @@ def weekly_changes_by_continent(spark, root, delay: str = DELAY, slices: int = S
 
 def running_extension_counts(spark, root, slices: int = SLICES):
     """Running count per extension, one row per `.java` / `.scala` file."""
-    def build(s):
-        return sq.running_extension_counts(s["commits"])
-    return run_replayed(spark, "running_extension_counts", {"commits": "repo_commits"}, root, build,
-                       slices=slices)
+    return run_replayed(spark, "running_extension_counts", {"commits": "repo_commits"}, root, lambda s: s["commits"],
+                       slices=slices, start_totals=sq.start_running_extension_counts)
 
 
 def running_status_changes(spark, root, slices: int = SLICES):
     """Running changes per (extension, status), one row per `.js` / `.py` file."""
+    return run_replayed(spark, "running_status_changes", {"commits": "repo_commits"}, root, lambda s: s["commits"],
+                       slices=slices, start_totals=sq.start_running_status_changes)
+
+
+def developer_sessions(spark, root, delay: str = DELAY, gap: str = DEVELOPER_GAP, slices: int = SLICES):
+    """Each committer's bursts of work, emitted once when the watermark closes them."""
     def build(s):
-        return sq.running_status_changes(s["commits"])
-    return run_replayed(spark, "running_status_changes", {"commits": "repo_commits"}, root, build,
-                       slices=slices)
+        return sq.developer_sessions(s["commits"], delay, gap)
+    return run_replayed(spark, "developer_sessions", {"commits": "repo_commits"}, root, build, delay, slices=slices)
 
 
 def added_then_removed(spark, root, delay: str = DELAY, slices: int = SLICES):

@@ -6,6 +6,7 @@ once their input is complete, and serve for backfills and as their yardstick.
 
 from __future__ import annotations
 
+from commitscope.operators import sessions
 from commitscope.operators import windows as win
 from commitscope.sources.tables import read_table
 from commitscope.streaming.replay import stored_order
@@ -52,3 +53,7 @@ def added_then_removed_batch(spark, root):
 
 def stream_commit_geo_batch(spark, root):
     return read_table(spark, root, "commit_geo").select("sha", "created_at", "continent").distinct()
+
+
+def developer_sessions_batch(spark, root):
+    return sessions.developer_sessions(_commits(spark, root))

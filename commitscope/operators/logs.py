@@ -48,12 +48,13 @@ def top_client(log: DataFrame, method: str = "POST") -> DataFrame:
 
 
 def hourly_request_stats(log: DataFrame) -> DataFrame:
-    """Per UTC hour: requests, POSTs, bytes, server errors, distinct clients."""
+    """Per UTC hour: requests, POSTs, bytes, server errors, distinct clients.
+    Bytes beyond the range of a bigint are NULL."""
     p = parse_access_log(log).where(F.col("ts").isNotNull())
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
     return p.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("method") == "POST", 1)).alias("posts"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.coalesce(F.sum(F.col("bytes").cast("decimal(20,0)")), F.lit(0)).try_cast("bigint").alias("bytes"),
         F.count(F.when(F.col("status_code") >= 500, 1)).alias("server_errors"),
         F.countDistinct("client").alias("clients"))
 

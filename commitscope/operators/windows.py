@@ -154,11 +154,12 @@ def running_status_changes(files: DataFrame, order: str = "_stored") -> DataFram
 
 def file_events(raw: DataFrame) -> DataFrame:
     """Named file elements with a status and a repository, as events keyed by
-    (repository, filename) in (time, sha, position) order."""
+    (repository, filename) in (time, sha, position) order.  With the stored
+    order of the commits, `event` tells repeated events apart."""
+    event = [F.xxhash64("_stored.file", "_stored.row").alias("event")] if "_stored" in raw.columns else []
     zipped = F.arrays_zip(F.col("files.filename").alias("filename"), F.col("files.status").alias("status"))
-    ev = raw.select(full_repo("url").alias("repository"), commit_time().alias("ts"), "sha",
-                    F.posexplode(zipped).alias("file_pos", "f")) \
-        .select("repository", "ts", "sha", "file_pos", "f.filename", "f.status")
+    ev = raw.select(full_repo("url").alias("repository"), commit_time().alias("ts"), "sha", *event,
+                    F.posexplode(zipped).alias("file_pos", "f")).select("*", "f.filename", "f.status").drop("f")
     return ev.where(F.col("repository").isNotNull() & F.col("filename").isNotNull() & F.col("status").isNotNull())
 
 

@@ -10,10 +10,13 @@ functions over stored tables replayed as arriving files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from commitscope.operators import windows as win
+from commitscope.operators.sessions import DEVELOPER_GAP, committer_rows, developer_session_windows
 from commitscope.schemas import COMMIT, FEED, GEO
+from commitscope.sources.tables import with_stored_order
 from commitscope.streaming import stateful
 
 DELAY = "30 days"
@@ -69,17 +72,29 @@ def weekly_changes_by_continent(commits: DataFrame, geo: DataFrame, delay: str =
     return win.weekly_changes_by_continent(win.interval_join(c, with_event_time(geo, "created_at", delay)))
 
 
-def running_extension_counts(commits: DataFrame) -> DataFrame:
-    """Needs `_stored` (arrival order) on the commits, as replayed streams carry."""
-    return stateful.running_extension_counts(win.suffix_files(commits, win.JAVA_SCALA))
+def _in_order(commits: DataFrame) -> DataFrame:
+    """Commits with their place in the files they arrive in."""
+    return commits if "_stored" in commits.columns else with_stored_order(commits, "_stored")
 
 
-def running_status_changes(commits: DataFrame) -> DataFrame:
-    return stateful.running_status_changes(win.suffix_files(commits, win.JS_PY))
+def start_running_extension_counts(commits: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Per `.java` or `.scala` file its extension and running `count`, written to `path`/rows."""
+    files = win.suffix_files(_in_order(commits), win.JAVA_SCALA)
+    return stateful.start_running_totals(files, path, checkpoint, ["extension"], "count", available_now=available_now)
+
+
+def start_running_status_changes(commits: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Per `.js` or `.py` file its extension, status, `seq` and running `changes`, written to `path`/rows."""
+    files = win.suffix_files(_in_order(commits), win.JS_PY).withColumn("status", F.coalesce("status", F.lit("unknown")))
+    return stateful.start_running_totals(files, path, checkpoint, ["extension", "status"], "seq", ("changes",), available_now)
 
 
 def added_then_removed(commits: DataFrame, delay: str = DELAY) -> DataFrame:
-    return stateful.added_then_removed(win.file_events(commits), delay)
+    return stateful.added_then_removed(win.file_events(_in_order(commits)), delay)
+
+
+def developer_sessions(commits: DataFrame, delay: str = DELAY, gap: str = DEVELOPER_GAP) -> DataFrame:
+    return developer_session_windows(with_event_time(committer_rows(commits), "ts", delay), gap)
 
 
 def distinct_geo_events(geo: DataFrame, delay: str = DELAY) -> DataFrame:
@@ -114,5 +129,5 @@ def start_file_sink(result: DataFrame, path: str, checkpoint: str, mode: str = "
 
 __all__ = ["commit_stream", "geo_stream", "feed_stream", "with_event_time", "daily_commits",
            "sliding_commit_sizes", "daily_repo_summary", "commit_geo_join", "weekly_changes_by_continent",
-           "running_extension_counts", "running_status_changes", "added_then_removed",
+           "start_running_extension_counts", "start_running_status_changes", "added_then_removed", "developer_sessions",
            "distinct_geo_events", "start_file_sink"]

@@ -15,10 +15,9 @@ window, while its own never closes and so never reaches a sink.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,41 +37,41 @@ def stored_order(df: DataFrame) -> DataFrame:
 
 def slice_numbers(df: DataFrame, slices: int) -> DataFrame:
     """Add `_batch`: contiguous slices of stored order, numbered in that order.
-    Uses only per-file row counts: one row per file, broadcast by that bound."""
+    Uses only per-file row counts: one row per file."""
     counts = df.groupBy(F.col("_stored.file").alias("_file")).agg(F.count(F.lit(1)).alias("_n"))
     files = counts.withColumn("_fi", F.row_number().over(Window.orderBy("_file")) - 1)
-    j = df.join(F.broadcast(files), F.col("_stored.file") == F.col("_file"))
+    j = df.join(files, F.col("_stored.file") == F.col("_file"))
     return j.withColumn("_batch", (F.col("_fi") * slices
                                    + F.floor(F.col("_stored.row") * slices / F.col("_n"))).cast("int")) \
         .drop("_file", "_n", "_fi")
 
 
-def marker_time(latest: list[DataFrame], delay: str) -> dt.datetime:
-    """When an end marker must be timed; `latest` are one-column frames of event times."""
+def marker_time(latest: list[DataFrame], delay: str) -> Column:
+    """When an end marker must be timed; `latest` are one-column frames of event times.
+
+    The time stays a column, since it may lie beyond the dates that Python knows."""
     after = F.expr(f"interval '{delay}'") + F.expr(f"interval '{LONGEST_WINDOW}'")
     times = [df.toDF("t").agg(F.unix_micros(F.max("t") + after)).first()[0] for df in latest]
-    micros = max((t for t in times if t is not None), default=0)
-    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    return F.timestamp_micros(F.lit(max((t for t in times if t is not None), default=0)))
+
+
+def _last(marker: DataFrame) -> DataFrame:
+    return marker.withColumn("_stored", F.struct(F.lit("~end").alias("file"), F.lit(0).cast("bigint").alias("row")))
 
 
-def commit_end_marker(spark: SparkSession, at: dt.datetime) -> DataFrame:
+def commit_end_marker(spark: SparkSession, at: Column) -> DataFrame:
     """One commit row that passes every commit job's filters."""
-    person = {"name": END_SHA, "email": None, "date": at}
-    f = {"sha": END_SHA, "filename": "end-of-input.java", "status": "added", "additions": 1,
-         "deletions": 0, "changes": 1, "blob_url": None, "raw_url": None, "contents_url": None,
-         "patch": None}
-    row = {"sha": END_SHA, "_id": None, "node_id": END_SHA, "url": END_URL,
-           "commit": {"author": person, "committer": person, "message": END_SHA, "tree": {"sha": END_SHA},
-                      "comment_count": 0, "verification": None},
-           "author": None, "committer": None, "parents": [], "stats": {"total": 1, "additions": 1, "deletions": 0},
-           "files": [f]}
-    return spark.createDataFrame([row], COMMIT) \
-        .withColumn("_stored", F.struct(F.lit("~end").alias("file"), F.lit(0).cast("bigint").alias("row")))
-
-
-def geo_end_marker(spark: SparkSession, at: dt.datetime) -> DataFrame:
-    return spark.createDataFrame([(END_SHA, at, "end-of-input")], GEO) \
-        .withColumn("_stored", F.struct(F.lit("~end").alias("file"), F.lit(0).cast("bigint").alias("row")))
+    person = {"name": END_SHA}
+    file = {"sha": END_SHA, "filename": "end-of-input.java", "status": "added", "additions": 1, "deletions": 0, "changes": 1}
+    row = {"sha": END_SHA, "node_id": END_SHA, "url": END_URL,
+           "commit": {"author": person, "committer": person, "message": END_SHA, "tree": {"sha": END_SHA}, "comment_count": 0},
+           "parents": [], "stats": {"total": 1, "additions": 1, "deletions": 0}, "files": [file]}
+    timed = F.col("commit").withField("committer.date", at).withField("author.date", at)
+    return _last(spark.createDataFrame([row], COMMIT).withColumn("commit", timed))
+
+
+def geo_end_marker(spark: SparkSession, at: Column) -> DataFrame:
+    return _last(spark.createDataFrame([(END_SHA, None, "end-of-input")], GEO).withColumn("created_at", at))
 
 
 def replay(sources: dict[str, tuple[DataFrame, str]], start: Callable[[], StreamingQuery],

@@ -1,118 +1,70 @@
-"""Custom stateful stream operators, run by `applyInPandasWithState`.
+"""Stateful stream operators: running totals and the added-then-removed pattern.
 
-Per-record running totals emit one row per input file, which an aggregation
-in update mode cannot do (it emits once per key and trigger).  Each function
-gathers all of a key's rows of the micro-batch, orders them by stored order
-and continues the running total from the key's state.
+A running total has one output row per input row, which an aggregation cannot
+give.  Each micro-batch finds the positions and sums within itself, split over
+tasks however large a key is, and adds the totals that the batch before it
+stored.  Rows and totals go to folders named by batch id, so a batch that is
+replayed after a failure replaces what it wrote and changes nothing.
 
-The added-then-removed pattern keeps a key's pending adds and removals in
-state, settles an add once the watermark is a full window past it (so a
-late removal can still pair), and evicts everything a window behind the
-watermark, so state stays bounded by the window plus the lateness allowance.
+The pattern is a stream-stream join of adds with removals, whose time range
+and watermark bound the pending adds, and then the first removal of each add.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
+from commitscope.operators.ordered import position_within
 from commitscope.operators.windows import adds_and_removals
 
-ORDER = ["_file", "_row", "file_pos"]
-
-
-def _flat_files(files: DataFrame) -> DataFrame:
-    return files.select("extension", *([c for c in ("status",) if c in files.columns]),
-                        F.col("_stored.file").alias("_file"), F.col("_stored.row").alias("_row"),
-                        "file_pos", *([c for c in ("changes",) if c in files.columns]))
-
-
-# State functions are built by factories: a nested function travels to the
-# Python workers by value, so they need not have this package installed.
-
-def _running_count_step():
-    def step(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(ORDER, kind="stable")
-        seen = state.get[0] if state.exists else 0
-        n = len(pdf)
-        state.update((seen + n,))
-        yield pd.DataFrame({"extension": [key[0]] * n,
-                            "count": np.arange(seen + 1, seen + n + 1, dtype="int64")})
-    return step
-
-
-def running_extension_counts(files: DataFrame) -> DataFrame:
-    """Stream form: one (extension, running count) row per matching file."""
-    return _flat_files(files).groupBy("extension").applyInPandasWithState(
-        _running_count_step(), "extension string, count bigint", "seen bigint", "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def _running_changes_step():
-    def step(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(ORDER, kind="stable")
-        seq, total = state.get if state.exists else (0, 0)
-        n = len(pdf)
-        run = total + pdf["changes"].fillna(0).astype("int64").cumsum().to_numpy()
-        state.update((seq + n, int(run[-1]) if n else total))
-        yield pd.DataFrame({"extension": [key[0]] * n, "status": [key[1]] * n,
-                            "seq": np.arange(seq + 1, seq + n + 1, dtype="int64"), "changes": run})
-    return step
-
-
-def running_status_changes(files: DataFrame) -> DataFrame:
-    """Stream form: one (extension, status, seq, running changes) row per file."""
-    keyed = _flat_files(files.withColumn("status", F.coalesce("status", F.lit("unknown"))))
-    return keyed.groupBy("extension", "status").applyInPandasWithState(
-        _running_changes_step(), "extension string, status string, seq bigint, changes bigint",
-        "seq bigint, total bigint", "append", GroupStateTimeout.NoTimeout)
-
-
-def _pattern_step(window_us: int):
-    def step(key, pdfs, state):
-        pending = json.loads(state.get[0]) if state.exists else []
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for ts, sha, pos, status in zip(pdf["_ts_us"], pdf["sha"], pdf["file_pos"], pdf["status"]):
-                    add, rem = "added" in status, "removed" in status
-                    if add or rem:
-                        pending.append([int(ts), sha, int(pos), add, rem])
-        pending.sort(key=lambda e: (e[0], e[1], e[2]))
-        wm = state.getCurrentWatermarkMs() * 1000
-        out, keep, removal = [], [], None
-        for event in reversed(pending):
-            ts, _, _, add, rem = event
-            if ts + window_us > wm:
-                keep.append(event)
-            elif add and removal is not None and removal < ts + window_us:
-                out.append((ts, removal))
-            if rem:
-                removal = ts
-        if keep:
-            state.update((json.dumps(keep),))
-            state.setTimeoutTimestamp(-(-(min(e[0] for e in keep) + window_us) // 1000))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame({"repository": [key[0]] * len(out), "filename": [key[1]] * len(out),
-                                "added_at": [a for a, _ in out], "removed_at": [r for _, r in out]})
-    return step
-
-
-def added_then_removed(events: DataFrame, delay: str, window_hours: int = 24) -> DataFrame:
-    """Stream form of the pattern over file events with an event-time
-    watermark of `delay` on `ts` and an event-time timeout per key.  Events pass
-    through pandas, which has no dates after 2262: a later one fails the query."""
-    ev = adds_and_removals(events).withWatermark("ts", delay).select(
-        "repository", "filename", "ts", F.unix_micros("ts").alias("_ts_us"), "sha", "file_pos", "status")
-    pairs = ev.groupBy("repository", "filename").applyInPandasWithState(
-        _pattern_step(window_hours * 3600 * 1_000_000),
-        "repository string, filename string, added_at bigint, removed_at bigint",
-        "pending string", "append", GroupStateTimeout.EventTimeTimeout)
-    return pairs.select("repository", "filename", F.timestamp_micros("added_at").alias("added_at"),
-                        F.timestamp_micros("removed_at").alias("removed_at"))
+ORDER = ["_stored", "file_pos"]
+
+
+def start_running_totals(files: DataFrame, path: str, checkpoint: str, keys: list[str], number: str, sums: tuple[str, ...] = (),
+                         available_now: bool = False) -> StreamingQuery:
+    """Write each file row's `keys`, its 1-based `number` within them and running `sums` to `path`/rows.
+
+    `files` need `_stored` and `file_pos`, which order the rows of a micro-batch.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        local = position_within(batch.select(*keys, *ORDER, *sums), keys, ORDER, "_at", {f"_sum_{c}": F.col(c) for c in sums})
+        rows = local.select(*keys, (F.col("_at") + 1).cast("bigint").alias(number), *[F.col(f"_sum_{c}").cast("bigint").alias(c) for c in sums])
+        values = [number, *sums]
+        if batch_id:
+            before = spark.read.schema(rows.schema).parquet(f"{path}/totals/batch={batch_id - 1}")
+            known = before.select(*keys, *[F.col(c).alias(f"_before_{c}") for c in values])
+            rows = rows.join(known, keys, "left").select(
+                *keys, *[(F.col(c) + F.coalesce(f"_before_{c}", F.lit(0))).alias(c) for c in values])
+        rows.write.mode("overwrite").parquet(f"{path}/rows/batch={batch_id}")
+        reached = spark.read.schema(rows.schema).parquet(f"{path}/rows/batch={batch_id}")
+        if batch_id:
+            reached = reached.unionByName(before)
+        reached.groupBy(*keys).agg(F.max(F.struct(*values)).alias("last")).select(*keys, "last.*") \
+            .write.mode("overwrite").parquet(f"{path}/totals/batch={batch_id}")
+
+    writer = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def added_then_removed(events: DataFrame, delay: str, within_hours: int = 24) -> DataFrame:
+    """Each add with the first later removal of the same file, if that comes less than `within_hours` after it.
+
+    `event` tells repeated events apart.  A pair is emitted once no earlier
+    removal can arrive any more.
+    """
+    ev = adds_and_removals(events).withWatermark("ts", delay)
+    order = ("ts", "sha", "file_pos")
+    adds = ev.where(F.col("status").contains("added")).select("repository", "filename", "event", *[F.col(c).alias(f"a_{c}") for c in order])
+    removals = ev.where(F.col("status").contains("removed")).select(
+        F.col("repository").alias("r_repository"), F.col("filename").alias("r_filename"), *[F.col(c).alias(f"r_{c}") for c in order])
+    place = lambda side: F.struct(*[F.col(f"{side}_{c}").alias(c) for c in order])
+    pairs = adds.join(removals, (F.col("repository") == F.col("r_repository")) & (F.col("filename") == F.col("r_filename"))
+                      & (F.col("r_ts") >= F.col("a_ts")) & (F.col("r_ts") < F.col("a_ts") + F.expr(f"INTERVAL {within_hours} HOURS"))
+                      & (place("r") > place("a")))
+    # as a number, the removal's time is no second event time
+    return pairs.select("repository", "filename", "event", "a_ts", "a_sha", "a_file_pos", F.unix_micros("r_ts").alias("removed")) \
+        .groupBy("repository", "filename", "event", "a_ts", "a_sha", "a_file_pos").agg(F.min("removed").alias("removed")) \
+        .select("repository", "filename", F.col("a_ts").alias("added_at"), F.timestamp_micros("removed").alias("removed_at"))

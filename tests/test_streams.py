@@ -12,7 +12,7 @@ from tests.conftest import data_root
 
 NAMES = ["daily_commits", "sliding_commit_sizes", "daily_repo_summary", "commit_geo_join",
          "weekly_changes_by_continent", "running_extension_counts", "running_status_changes",
-         "added_then_removed", "stream_commit_geo"]
+         "added_then_removed", "developer_sessions", "stream_commit_geo"]
 
 
 @pytest.mark.parametrize("name", NAMES)
