@@ -218,7 +218,8 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", split: str = SP
     lines = _broadcast(docs, vocabulary)
 
     def make():
-        coder = codec(lines.value, split)
+        # made anew for each task: a worker that waits for other work then holds no known pieces
+        coder = Codec(read_ranks(lines.value), split)
         return lambda texts: [[coder.encode(t or "") for t in texts]]
 
     return map_texts(docs, text, [c for c in docs.columns if c not in (text, "ids")], "ids array<int>", make)

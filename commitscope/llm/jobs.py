@@ -68,7 +68,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as a WARC archive in the shared folder and list its records as read back."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
     archive = job_folder(spark, "warc")
-    warc.write(warc.with_revisits(pages, "page_id", F.col("html")), archive, "page_id", "url")
+    warc.write(pages, archive, "page_id", "url", "html")
     return warc.read(spark, archive).select(
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 

@@ -25,17 +25,22 @@ from pyspark.sql import functions as F
 
 from commitscope.session import checkpoint_root
 
-MALE = r"(?:Mr|M(?=\.)|Herr|Monsieur|Señor|Sr|Господин)"
-FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Госпожа)"
+# Capitals of short titles need a dot: 'MS' alone is mostly something else.
+MALE = r"(?:Mr|M(?=\.)|Herr|Monsieur|Señor|Sr|Господин|HERR|MONSIEUR|SEÑOR|ГОСПОДИН|(?:MR|SR)(?=\.))"
+FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Госпожа|FRAU|MADAME|SEÑORA|ГОСПОЖА|(?:MRS|MS|MISS|MME|MLLE|SRA)(?=\.))"
 GAP = r"[ \xA0]"
-TITLE = rf"(?:{MALE}|{FEMALE})\.?[\s\xA0](?:(?:Dr|Prof)\b\.?{GAP})*"
+# Groups that may repeat without end are possessive, since the engine would else need stack for each repetition.
+TITLE = rf"(?:{MALE}|{FEMALE})\.?[\s\xA0](?:(?:Dr|Prof|DR|PROF)\b\.?{GAP})*+"
 # What may stand before each word of a name: initials, and particles of surnames.
-BEFORE = rf"(?:(?:\p{{Lu}}\.(?:-?\p{{Lu}}\.)*|von|van|vom|zu|zur|der|den|ter|de|del|della|di|da|dos|du|la|le|el|al|bin){GAP})*"
-WORD = r"(?:\p{L}['’])?\p{Lu}[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)*"
+BEFORE = rf"(?:(?:\p{{Lu}}\.(?:-?\p{{Lu}}\.)*+|von|van|vom|zu|zur|der|den|ter|de|del|della|di|da|dos|du|la|le|el|al|bin){GAP})*+"
+WORD = r"(?:\p{L}['’])?\p{Lu}[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+"
+# Parts of a host that another part follows, however many; the last part has letters only.
+HOST = r"(?:[A-Za-z0-9-]++\.(?=[A-Za-z0-9-]++\.[A-Za-z0-9-]|[A-Za-z]{2}))++[A-Za-z]{2,}|(?:[A-Za-z0-9-]+\.){1,20}[A-Za-z]{2,}"
 DATE = r"\d\d[./ -]\d\d[./ -](?:19|20)\d\d(?!\d)|\d\d[./-]\d\d[./-]\d\d(?![./-]?\d)"
 # Tried from left to right where a word or number begins.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    # tried once in a row of characters that may stand before the @
+    "email": r"(?<![\p{L}\p{N}][._%+-]{1,9})[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@(?:" + HOST + ")",
     "secret": r"[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
@@ -46,7 +51,7 @@ PATTERNS = {
     "international phone": r"(?:\+\d|(?<!\d[.,/-])00[1-9])(?:[ ./()-]{0,3}\d){6,15}(?!\d)",
     # with the zero that is dialled before an area code
     "national phone": rf"(?<!\d[.,/-])(?!{DATE})(?:0[1-9](?:(?: / |[ ./-])?\d){{7,12}}|\(0\d{{1,4}}\)(?:(?: / |[ ./-])?\d){{5,10}})(?!\d)",
-    "name": rf"{TITLE}{BEFORE}{WORD}(?:{GAP}{BEFORE}{WORD}){{0,3}}",
+    "name": rf"{TITLE}{BEFORE}{WORD}(?:{GAP}{BEFORE}{WORD})*+",
 }
 # A word of a name with all that stands before it; the first of them begins with the title.
 NAME_START = rf"(?:^{TITLE}|{GAP}){BEFORE}"
@@ -143,13 +148,20 @@ def _written(kept: Column, said: Column, entity: Column, made: Column, key: str)
     around = F.split(said, SIGN, -1)
     signs = F.right(F.concat(F.lit("00"), F.ltrim(made, F.lit("+"))), F.size(around) - 1)
     number = F.array_join(F.zip_with(around, F.split(signs, ""), lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))), "")
-    text = F.when(entity.contains(" "), name).when(entity.rlike(r"[@.]"), made).otherwise(number)
+    # keys and codes keep the case of each place
+    cased = F.array_join(F.zip_with(F.split(said, ""), F.split(number, ""), lambda a, b: F.when(a.rlike("[A-Z]"), F.upper(b)).otherwise(b)), "")
+    text = F.when(entity.contains(" "), name).when(entity.rlike(r"[@.]"), made).otherwise(F.when(said.rlike("[A-Z]"), cased).otherwise(number))
     return F.concat(before, F.when(said == F.upper(said), F.upper(text)).otherwise(text))
 
 
 def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
     """Candidate for an entity as `_parts` gives it; another attempt gives another candidate."""
-    seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), entity), 256)
+    drawn = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), entity), 256)
+    # as a lambda's variable, the seed is worked out once and not for every character
+    return F.get(F.transform(F.array(drawn), lambda seed: _candidate(entity, seed, attempt)), 0)
+
+
+def _candidate(entity: Column, seed: Column, attempt: int) -> Column:
     octets = [F.pmod(F.xxhash64(seed, F.lit(k)), F.lit(254)) + 1 for k in range(4)]
     top_level = F.regexp_extract(entity, r"\.[a-z]+$", 0)
     return F.when(entity.contains("@"), F.concat(

@@ -25,9 +25,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commitscope.session import checkpoint_root
+
 # Compressed bytes after which a file is closed, and payload bytes of the
 # smallest and largest shard; in between a table gets about SHARDS of them.
 FILE_BYTES = 1 << 30
@@ -40,21 +42,20 @@ ID = "urn:warc-record:"
 MANIFEST = "file string, records bigint, bytes bigint, sha256 string"
 
 
-def with_revisits(pages: DataFrame, key: str, payload: Column, least: int = REVISIT_BYTES) -> DataFrame:
-    """Adds payload (binary, null as empty), payload_bytes, payload_digest and refers_to.
+def payload_digests(pages: DataFrame, key: str, payload: str) -> DataFrame:
+    """Per page its `key`, and the `digest` and `size` of its payload in UTF-8, null as empty."""
+    body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
+    return pages.select(F.col(key).cast("bigint").alias("key"), F.sha1(body).alias("digest"), F.octet_length(body).cast("bigint").alias("size"))
+
 
-    `refers_to` is the largest key with the same payload, null for that row
-    itself and for payloads under `least` bytes.
+def revisits(digests: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
+    """The pages (key, refers_to) whose payload of at least `least` bytes another page with a larger key has too.
+
+    `refers_to` is the largest of the keys with that payload.
     """
-    body = F.coalesce(payload.cast("binary"), F.lit(b""))
-    rows = pages.withColumn("payload", body).withColumn("payload_bytes", F.octet_length("payload").cast("bigint")) \
-        .withColumn("payload_digest", F.sha1("payload"))
-    # digests alone are read for the groups, of which most have one row
-    groups = pages.select(F.col(key).alias("_k"), body.alias("b")).where(F.octet_length("b") >= least) \
-        .groupBy(F.sha1("b").alias("payload_digest")).agg(F.max("_k").alias("_first"), F.count(F.lit(1)).alias("_n")) \
-        .where("_n > 1").drop("_n")
-    return rows.join(groups, "payload_digest", "left") \
-        .withColumn("refers_to", F.when(F.col("_first") != F.col(key), F.col("_first"))).drop("_first")
+    large = digests.where(F.col("size") >= least)
+    groups = large.groupBy("digest").agg(F.max("key").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return large.join(groups, "digest").where("key <> refers_to").select("key", "refers_to")
 
 
 def _boundaries(rows: DataFrame, key: str, shards: int, count: int) -> np.ndarray:
@@ -112,18 +113,23 @@ class _Roller:
         return self.name, self.records, self.size, self.sum.hexdigest()
 
 
-def write(rows: DataFrame, root: str, key: str, url: str, date: str = "1970-01-01T00:00:00Z",
+def write(pages: DataFrame, root: str, key: str, url: str, payload: str, date: str = "1970-01-01T00:00:00Z",
           file_bytes: int = FILE_BYTES) -> None:
-    """Write the rows of `with_revisits` as an archive in the new folder `root`.
+    """Write all pages as an archive in the new folder `root`.
+
+    Which pages are revisits is found from digests and keys alone.  These few
+    rows then go to the shards beside the pages, so that a payload moves once.
 
     `root` is an absolute path or URI that the driver and all executors
     reach.  Keys are distinct integers.  An empty table gives an empty manifest.
     """
     files, path = fs.FileSystem.from_uri(root)
     files.create_dir(posixpath.join(path, "data"))
-    count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("payload_bytes"), F.lit(0))).first()
+    checkpoint_root(pages.sparkSession)
+    digests = payload_digests(pages, key, payload).checkpoint()
+    count, total = digests.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     size = min(max(total // SHARDS, SHARD_BYTES[0]), SHARD_BYTES[1])
-    cuts = _boundaries(rows, key, int(total // size) + 1, count)
+    cuts = _boundaries(digests, "key", int(total // size) + 1, count)
 
     @F.pandas_udf("int")
     def shard_of(keys: pd.Series) -> pd.Series:
@@ -131,20 +137,27 @@ def write(rows: DataFrame, root: str, key: str, url: str, date: str = "1970-01-0
 
     def save(batches):
         roller = _Roller(f"{root.rstrip('/')}/data", file_bytes)
-        done = []
+        done, revisit = [], None
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                done += roller.add(row[0], record(*row[1:], date))
+            for shard, key, refers_to, url, payload in zip(*[c.to_pylist() for c in batch.columns]):
+                if refers_to is not None:  # comes right before the page itself
+                    revisit = key, refers_to
+                    continue
+                payload = payload or b""
+                done += roller.add(shard, record(key, url, payload, len(payload), hashlib.sha1(payload).hexdigest(),
+                                                 revisit[1] if revisit and revisit[0] == key else None, date))
         if roller.out:
             done.append(roller.close())
         columns = list(zip(*done)) or [[]] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
             columns, (pa.string(), pa.int64(), pa.int64(), pa.string()))], names=["file", "records", "bytes", "sha256"])
 
-    stored = rows.select(shard_of(F.col(key)).alias("shard"), F.col(key).cast("bigint").alias("key"),
-                         F.col(url).alias("url"), F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"),
-                         "payload_bytes", "payload_digest", F.col("refers_to").cast("bigint").alias("refers_to"))
-    stored.repartition(len(cuts) + 1, "shard").sortWithinPartitions("shard", "key") \
+    none = lambda kind: F.lit(None).cast(kind)
+    stored = pages.select(F.col(key).cast("bigint").alias("key"), none("bigint").alias("refers_to"), F.col(url).alias("url"),
+                          F.col(payload).cast("binary").alias("payload")) \
+        .unionByName(revisits(digests).withColumns({"url": none("string"), "payload": none("binary")}))
+    stored.select(shard_of("key").alias("shard"), "*").repartition(len(cuts) + 1, "shard") \
+        .sortWithinPartitions("shard", "key", F.col("refers_to").asc_nulls_last()) \
         .mapInArrow(save, MANIFEST).write.parquet(f"{root.rstrip('/')}/manifest")
 
 
@@ -195,4 +208,5 @@ def read(spark: SparkSession, root: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     manifest = spark.read.parquet(f"{root.rstrip('/')}/manifest").select("file")
-    return manifest.repartition(F.col("file")).mapInArrow(load, schema)
+    # by number, since the names are too small for Spark to see the work behind them
+    return manifest.repartition(max(1, manifest.count())).mapInArrow(load, schema)

@@ -84,6 +84,23 @@ def test_each_written_form_is_found_whole(spark):
     assert len(kept) == len(found) and not [r.text for r in kept if found[r.doc_id].split()[-1] in r.text]
 
 
+def test_endless_repetitions_are_read_without_a_deep_stack(spark):
+    n = 100_000  # made-up names, addresses and numbers
+    texts = ["Mail a@" + "x." * n + "org", "Herr " + "A. " * n + "Klein", "Herr Eva" + "-Eva" * n, "Herr" + " Klein" * n, "Herr " + "A." * n + " Klein",
+             "Herr " + "Dr. " * n + "Klein", "Herr " + "von " * n + "Klein", "a@" + "x1." * n, "1." * n, "12 " * n, "0 / 1" * n, "DE12 " * n, "(030) " * n]
+    rows = {r.doc_id: r.text for r in pii.replace_entities(frame(spark, texts), "secret").collect()}
+    assert len(rows) == len(texts) and not [i for i in range(1, 7) if "Klein" in rows[i] or "Eva" in rows[i]]
+
+
+def test_capitals_long_names_and_mixed_case_keys(spark):
+    key = "aB12" * 10  # a made-up key
+    texts = ["MR. SMITH said", "FRAU KLEIN da", "Señora Ana Berta Carla Dora Elsa Flor da", f"so {key} da", "a@x.com.1b.5", "MS Word"]
+    rows = {r.doc_id: r.text for r in pii.replace_entities(frame(spark, texts), "secret").collect()}
+    assert "SMITH" not in rows[0] and "KLEIN" not in rows[1] and not re.search("Berta|Elsa|Flor", rows[2]) and rows[5] == texts[5]
+    shape = lambda t: re.sub("[A-F]", "X", re.sub("[a-f]", "x", re.sub(r"\d", "9", t[3:43])))
+    assert rows[3] != texts[3] and shape(rows[3]) == shape(texts[3]) and "x.com" not in rows[4]
+
+
 def test_mentions_of_one_entity_agree_in_their_own_format(spark):
     # made-up people and numbers
     texts = ["Frau Eva Klein|Frau Klein|Frau Anna Klein|Herr Dr. Klein|Mr. J. KLEIN|Frau Eva Groß",
@@ -155,7 +172,7 @@ def test_archive_returns_every_record_and_is_the_same_each_time(spark, tmp_path)
     sums = []
     for name in ("one", "two"):
         root = str(tmp_path / name)
-        warc.write(warc.with_revisits(df, "page_id", F.col("html")), root, "page_id", "url", file_bytes=300)
+        warc.write(df, root, "page_id", "url", "html", file_bytes=300)
         sums.append(sorted(tuple(r) for r in spark.read.parquet(f"{root}/manifest").collect()))
     assert sums[0] == sums[1] and len(sums[0]) > 1 and len(os.listdir(f"{root}/data")) >= len(sums[0])
     for r in warc.read(spark, root).collect():
