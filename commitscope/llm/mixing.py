@@ -5,12 +5,13 @@ per domain.  Every document gets a nonnegative rate, the expected number of
 its copies in the mixture, such that the expected tokens of each domain match
 the targets in the least-squares sense.  Projected gradient steps find the
 rates.  A step moves all rates by the same few numbers, one per domain, so
-only these and the domains' totals pass between tasks and driver, and a rate
-can be recomputed from them at any time.
+only these and the domains' totals pass between tasks and driver.
 """
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ from commitscope.session import checkpoint_root
 # A text's evidence counts as that of at most so many characters, so that
 # passages of another domain keep a text's membership soft.
 EVIDENCE = 40
-STEPS = 60
+STEPS = 200
+STEPS_HELD = 5
 TOLERANCE = 1e-4
+# Part of the mixture's tokens from which on a missed target is reported.
+REPORTED = 0.01
 
 
 def memberships(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,13 +61,15 @@ def domain_totals(members: DataFrame, domains: int, rate: Column | float = 1.0)
     return np.array(members.agg(*sums).first(), float) if domains else np.zeros(0)
 
 
-def fit_rates(members: DataFrame, targets: list[float], tokens: float | None = None, least: float = 0.0) -> Column:
-    """The rate of each row of `memberships` as a column expression.
+def fit_rates(members: DataFrame, targets: list[float], tokens: float | None = None, least: float = 0.0) -> DataFrame:
+    """The rows of `memberships` with the `rate` of each.
 
     `targets` are weights per domain, `tokens` the mixture's expected size and
     `least` the smallest rate allowed.  Without `tokens` the mixture is as
     large as it must be for no domain to shrink.  The least squares weigh each
-    domain by its size, which makes a full step safe.
+    domain by its size, which makes a full step safe.  Steps end when the
+    targets are met or the totals no longer move; a warning then tells which
+    share of a domain is still missing or too much.
     """
     natural = domain_totals(members, len(targets))
     weights = np.array(targets, float) / max(sum(targets), 1e-300)
@@ -71,15 +77,22 @@ def fit_rates(members: DataFrame, targets: list[float], tokens: float | None = N
     if tokens is None:
         tokens = float((natural[there] / weights[there]).max()) if there.any() else 0.0
     wanted = weights * tokens
-    rate, now = F.lit(1.0), natural
-    for _ in range(STEPS):
+    state, now = members.withColumn("rate", F.lit(1.0)), natural
+    for step in range(1, STEPS + 1):
         gap = np.where(natural > 0, (wanted - now) / np.maximum(natural, 1e-300), 0.0)
         if np.abs(gap).max(initial=0.0) <= TOLERANCE:
-            break
+            return state
         move = sum((F.get("shares", F.lit(k)) * float(g) for k, g in enumerate(gap)), F.lit(0.0))
-        rate = F.greatest(F.lit(float(least)), rate + move)
-        now = domain_totals(members, len(targets), rate)
-    return rate
+        state = state.withColumn("rate", F.greatest(F.lit(float(least)), F.col("rate") + move))
+        if step % STEPS_HELD == 0:  # else each step's plan would hold all steps before it
+            state = state.checkpoint()
+        before, now = now, domain_totals(state, len(targets), F.col("rate"))
+        if (np.abs(now - before) <= TOLERANCE / 10 * natural).all():
+            break
+    off = np.abs(wanted - now).max(initial=0.0) / max(tokens, 1e-300)
+    if off > REPORTED:
+        warnings.warn(f"the mixture misses its targets by up to {off:.1%} of its tokens: wanted {wanted.round()}, got {now.round()}", stacklevel=2)
+    return state
 
 
 def with_rates(docs: DataFrame, model: LanguageModel, targets: list[float] | None = None, key: str = "doc_id",
@@ -97,8 +110,7 @@ def with_rates(docs: DataFrame, model: LanguageModel, targets: list[float] | Non
     draw = F.pmod(F.xxhash64(F.lit("copies"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     likeliest = F.array_position("shares", F.array_max("shares")).cast("int")
     names = F.array(*map(F.lit, model.languages)) if model.languages else F.array().cast("array<string>")
-    return members.select(key, "tokens", F.get(names, likeliest - 1).alias("domain"),
-                          fit_rates(members, targets, tokens, least).alias("rate")) \
+    return fit_rates(members, targets, tokens, least).select(key, "tokens", F.get(names, likeliest - 1).alias("domain"), "rate") \
         .withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 

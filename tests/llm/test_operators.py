@@ -202,6 +202,8 @@ def test_mixture_meets_its_targets(spark, languages):
     sums = dict(rates.groupBy("domain").agg(F.sum(F.col("rate") * F.col("tokens"))).collect())
     assert sums["ab"] / sums["yz"] == pytest.approx(3, rel=0.02)
     assert mixing.mix(languages, rates).columns == languages.columns
+    with pytest.warns(UserWarning, match="misses its targets"):  # no document may come less than once
+        mixing.with_rates(languages, language_id.train(languages), targets=[9.0, 1.0], tokens=800.0, least=1.0)
 
 
 def test_classifiers_score_held_out_texts(spark):
