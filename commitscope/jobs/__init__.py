@@ -22,7 +22,7 @@ def sql_names() -> list[str]:
 
 
 JOB_MODULES = ("commits", "lineage", "logs", "text", "sequences", "feeds", "windows",
-               "streams", "reports")
+               "streams", "reports", "history")
 
 
 def find_job(name: str):
