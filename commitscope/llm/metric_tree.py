@@ -5,25 +5,31 @@ length, (v, sqrt(R^2 - |v|^2)) lies on a sphere, and its squared distance to
 (q, 0) is |q|^2 + R^2 - 2 q.v.  The vectors are dealt into trees of bounded
 size.  A tree's nodes are pages: a routing vector, the covering radius of
 what lies below, and the distances of the entries to the routing vector.  A
-search opens the most promising page first.  The triangle inequality with
-the stored radii and distances rules out pages and single vectors without
-computing their distances; what remains is scored in exact integers.
+block of queries walks a tree together, the most promising page first.  The
+triangle inequality with the stored radii and distances rules out pages and
+single vectors without computing their distances; an opened page is scored in
+exact integers for all queries that cannot rule it out.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGE = 64
 # Vectors in one tree and queries searched together; both bound a task's memory.
 TREE_SIZE = 20_000
 QUERY_BLOCK = 2_000
+# Share of the largest lengths by which computed distances may be off.
 SLACK = 1e-6
+NO_SCORE = -(1 << 62)
+FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantise(vector: str | Column, scale: int = 256) -> Column:
@@ -33,27 +39,46 @@ def quantise(vector: str | Column, scale: int = 256) -> Column:
     return F.when(whole, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("bigint")))
 
 
-class MTree:
-    """Pages over the rows of `points`; `split` halves a page between two far apart vectors."""
+class Nearest:
+    """The `k` best candidates so far for each query of a block; ties go to the smaller id."""
+
+    def __init__(self, queries: int, k: int):
+        self.scores = np.full((queries, k), NO_SCORE)
+        self.ids = np.full((queries, k), np.iinfo(np.int64).max)
+
+    def offer(self, asked: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take candidates `ids` with a row of `scores` for each query number in `asked`."""
+        better = scores.max(axis=1) >= self.scores[asked, -1]
+        asked, scores = asked[better], scores[better]
+        scores = np.hstack([self.scores[asked], scores])
+        ids = np.hstack([self.ids[asked], np.broadcast_to(ids, (len(asked), len(ids)))])
+        best = np.lexsort((ids, -scores), axis=1)[:, :self.scores.shape[1]]
+        self.scores[asked] = np.take_along_axis(scores, best, axis=1)
+        self.ids[asked] = np.take_along_axis(ids, best, axis=1)
 
-    def __init__(self, points: np.ndarray, page: int = PAGE):
-        self.points = points
-        self.root = self._build(np.arange(len(points)), page)
 
-    def _distance(self, rows: np.ndarray, center: np.ndarray) -> np.ndarray:
-        return np.sqrt(((self.points[rows] - center) ** 2).sum(axis=1))
+def _distances(points: np.ndarray, center: np.ndarray) -> np.ndarray:
+    return np.sqrt(((points - center) ** 2).sum(axis=1))
+
+
+class MTree:
+    """Pages over integer `vectors` with their `ids`; a page is halved between two far apart vectors."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, page: int = PAGE):
+        self.ids, self.vectors = ids, vectors
+        self.points = on_sphere(vectors)
+        self.length = float(np.sqrt((self.points[0] ** 2).sum()))
+        self.root = self._build(np.arange(len(ids)), page)
 
     def _build(self, rows: np.ndarray, page: int) -> dict:
         center = self.points[rows].mean(axis=0)
-        far = self._distance(rows, center)
+        far = _distances(self.points[rows], center)
         node = {"center": center, "radius": float(far.max())}
-        order = np.argsort(far, kind="stable")
         if len(rows) <= page or far.max() == 0:
-            node |= {"rows": rows[order], "to_center": far[order]}
-            return node
-        one = self.points[rows[order[-1]]]
-        from_one = self._distance(rows, one)
-        from_two = self._distance(rows, self.points[rows[from_one.argmax()]])
+            return node | {"rows": rows, "to_center": far}
+        one = self.points[rows[far.argmax()]]
+        from_one = _distances(self.points[rows], one)
+        from_two = _distances(self.points[rows], self.points[rows[from_one.argmax()]])
         # equal halves keep the tree shallow whatever the data
         halves = np.argsort(from_one - from_two, kind="stable")
         cut = len(rows) // 2
@@ -62,45 +87,49 @@ class MTree:
             child["to_parent"] = float(np.sqrt(((child["center"] - center) ** 2).sum()))
         return node
 
-    def search(self, query: np.ndarray, score, k: int) -> list[tuple[int, int]]:
-        """The `k` best (score, -tie) of all rows.
-
-        `score(rows)` gives exact (score, -tie) pairs for row numbers, or
-        leaves rows out.  `query` lies in the space of the points.
-        """
-        best: list[tuple[int, int]] = []
-        reach = np.inf  # distance of the k-th best so far
-        at_root = float(np.sqrt(((query - self.root["center"]) ** 2).sum()))
-        queue = [(max(0.0, at_root - self.root["radius"]), 0, at_root, self.root)]
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Nearest:
+        """The `k` vectors with the largest inner product for each query, the one with its own id left out."""
+        found = Nearest(len(queries), k)
+        points = np.column_stack([queries, np.zeros(len(queries))]).astype(float)
+        lengths = np.sqrt((points ** 2).sum(axis=1))
+        reach = np.full(len(queries), np.inf)  # distance of each query's k-th best so far
+        # products of this size are exact as doubles, which multiply much faster
+        exact = float(lengths.max(initial=0)) * self.length < 2 ** 52
+        vectors, asking = (m.astype(float) if exact else m for m in (self.vectors, queries))
+
+        everyone = np.arange(len(queries))
+        at_root = _distances(points, self.root["center"])
+        queue = [(0.0, 0, self.root, everyone, at_root)]
         pushed = 0
         while queue:
-            bound, _, distance, node = heapq.heappop(queue)
-            if bound > reach:
-                break
+            _, _, node, asked, distance = heapq.heappop(queue)
+            open_to = distance - node["radius"] <= reach[asked]
+            asked, distance = asked[open_to], distance[open_to]
+            if not len(asked):
+                continue
             if "rows" in node:
-                open_rows = node["rows"][np.abs(distance - node["to_center"]) <= reach]
-                for entry in score(open_rows):
-                    if len(best) < k:
-                        heapq.heappush(best, entry)
-                    elif entry > best[0]:
-                        heapq.heapreplace(best, entry)
-                if len(best) == k:
-                    reach = self.reach(query, best[0][0])
+                near = (np.abs(distance[:, None] - node["to_center"]) <= reach[asked][:, None]).any(axis=0)
+                rows = node["rows"][near]
+                if len(rows):
+                    scores = (asking[asked] @ vectors[rows].T).astype(np.int64)
+                    scores[query_ids[asked][:, None] == self.ids[rows]] = NO_SCORE
+                    found.offer(asked, scores, self.ids[rows])
+                    reach[asked] = self._reach(lengths[asked], found.scores[asked, -1])
                 continue
             for child in node["children"]:
                 # the stored distance to the parent may settle it without a new one
-                if abs(distance - child["to_parent"]) - child["radius"] > reach:
-                    continue
-                below = float(np.sqrt(((query - child["center"]) ** 2).sum()))
-                if (bound := max(0.0, below - child["radius"])) <= reach:
+                near = np.abs(distance - child["to_parent"]) - child["radius"] <= reach[asked]
+                if near.any():
+                    below = _distances(points[asked[near]], child["center"])
                     pushed += 1
-                    heapq.heappush(queue, (bound, pushed, below, child))
-        return sorted(best, reverse=True)
+                    heapq.heappush(queue, (float(below.mean()) - child["radius"], pushed, child, asked[near], below))
+        return found
 
-    def reach(self, query: np.ndarray, score: int) -> float:
-        """Distance at which a row has `score`, rounded up."""
-        longest = float(self.points[0] @ self.points[0]) if len(self.points) else 0.0
-        return float(np.sqrt(max(0.0, query @ query + longest - 2 * score)) * (1 + SLACK) + SLACK)
+    def _reach(self, lengths: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Distances at which vectors have `scores`, rounded up; infinite without a score."""
+        squares = lengths ** 2 + self.length ** 2 - 2.0 * scores
+        distances = np.sqrt(np.maximum(squares, 0)) + SLACK * (lengths + self.length + 1)
+        return np.where(scores == NO_SCORE, np.inf, distances)
 
 
 def on_sphere(vectors: np.ndarray) -> np.ndarray:
@@ -109,8 +138,10 @@ def on_sphere(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(squares.max(initial=0.0) - squares)])
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.array(column.to_pylist(), dtype=np.int64)
+def _read(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of `rows`."""
+    values = rows.column("v").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    return rows.column("id").to_numpy(), values.reshape(rows.num_rows, len(values) // max(rows.num_rows, 1))
 
 
 def top_k(rows: DataFrame, key: str, vector: str, is_query: Column, k: int = 5,
@@ -120,38 +151,40 @@ def top_k(rows: DataFrame, key: str, vector: str, is_query: Column, k: int = 5,
     `vector` holds arrays of bigint of one length; rows where key or vector
     is null take no part.  Returns query_id, rank (from 1), vec_id and score;
     ties go to the smaller key.  Fewer candidates than `k` give fewer rows.
-    Keys must be unique.  Trees and blocks of queries are dealt by hash, every
-    pair of a tree and a block is one task's work, and each sends on at most
-    `k` rows per query.
+    Keys must be unique.  Each vector goes to one tree, which is built once;
+    the queries then stream past it in blocks, so a task holds one tree and
+    one block however many there are.  A tree sends on at most `k` rows per
+    query.
     """
-    usable = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("v"), is_query.alias("q")) \
+    usable = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("v"),
+                         F.coalesce(is_query, F.lit(False)).alias("asked")) \
         .where(F.col("id").isNotNull() & F.col("v").isNotNull())
-    n, queries = usable.agg(F.count(F.lit(1)), F.count_if("q")).first()
-    trees, blocks = -(-n // tree_size) or 1, -(-queries // query_block) or 1
-
-    def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return df.select(F.pmod(F.xxhash64("id"), F.lit(parts)).alias(own),
-                         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1).cast("bigint"))).alias(other), "id", "v")
-
-    members = dealt(usable, "tree", trees, "block", blocks).select("tree", "block", "id", "v")
-    asked = dealt(usable.where("q"), "block", blocks, "tree", trees).select("tree", "block", "id", "v")
-
-    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-        found = []
-        if tree.num_rows and block.num_rows:
-            tree = tree.sort_by("id")
-            ids, vectors = tree.column("id").to_numpy(), _matrix(tree.column("v"))
-            index = MTree(on_sphere(vectors))
-            for query_id, query in zip(block.column("id").to_pylist(), _matrix(block.column("v"))):
-                def exact(at, query=query, query_id=query_id):
-                    return [(s, -i) for s, i in zip((vectors[at] @ query).tolist(), ids[at].tolist()) if i != query_id]
-                found += [(query_id, -i, s) for s, i in index.search(np.append(query, 0.0), exact, k)]
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
-
-    nearest = members.groupBy("tree", "block").cogroup(asked.groupBy("tree", "block")) \
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    ordered = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), F.col("vec_id").alias("i"))))
-    return nearest.groupBy("query_id").agg(F.slice(ordered, 1, k).alias("best")) \
-        .select("query_id", F.posexplode("best").alias("at", "b")) \
-        .select("query_id", (F.col("at") + 1).alias("rank"), F.col("b.i").alias("vec_id"), (-F.col("b.s")).alias("score"))
+    trees = -(-usable.count() // tree_size) or 1
+    members = usable.select(F.pmod(F.xxhash64("id"), F.lit(trees)).cast("int").alias("tree"), F.lit(False).alias("asked"), "id", "v")
+    queries = usable.where("asked").select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "asked", "id", "v")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, tree = [], None
+        for batch in batches:
+            asked = batch.column("asked").to_numpy(zero_copy_only=False)
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(asked)) + 1).tolist(), batch.num_rows]):
+                piece = batch.slice(start, stop - start)
+                if start == stop or not asked[start]:
+                    parts.append(_read(piece))
+                    continue
+                if tree is None and parts:
+                    tree, parts = MTree(*(np.concatenate(p) for p in zip(*parts))), []
+                for at in range(0, piece.num_rows if tree else 0, query_block):
+                    ids, vectors = _read(piece.slice(at, query_block))
+                    best = tree.search(ids, vectors, k)
+                    real = best.scores > NO_SCORE
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(ids, real.sum(axis=1))), pa.array(best.ids[real]), pa.array(best.scores[real])],
+                        names=["query_id", "vec_id", "score"])
+
+    # one tree per partition, its vectors before the queries
+    nearest = members.unionByName(queries).repartitionById(trees, "tree").sortWithinPartitions("asked") \
+        .select("asked", "id", "v").mapInArrow(search, FOUND)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return nearest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+        .select("query_id", "rank", "vec_id", "score")

@@ -165,6 +165,26 @@ def test_nearest_vectors_equal_a_full_comparison(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_tree_search_rules_out_far_pages_and_keeps_large_products_exact():
+    draw = np.random.default_rng(2)
+    centers = draw.integers(-4000, 4000, (40, 8))
+    vectors = np.repeat(centers, 100, axis=0) + draw.integers(-9, 9, (4000, 8))
+    for scale in (1, 30_000):  # the second gives products beyond the exact range of doubles
+        scaled = vectors * scale + draw.integers(0, 2, vectors.shape)
+        tree = metric_tree.MTree(np.arange(4000), scaled)
+        offered = []
+        offer = metric_tree.Nearest.offer
+        metric_tree.Nearest.offer = lambda self, asked, scores, ids: (offered.append(scores.size), offer(self, asked, scores, ids))
+        try:
+            found = tree.search(np.arange(0, 4000, 500), scaled[::500], 3)
+        finally:
+            metric_tree.Nearest.offer = offer
+        assert sum(offered) < 8 * 4000 / 2
+        for i, q in enumerate(range(0, 4000, 500)):
+            full = sorted(((-int(sum(int(a) * int(b) for a, b in zip(v, scaled[q]))), j) for j, v in enumerate(scaled) if j != q))[:3]
+            assert list(zip((-found.scores[i]).tolist(), found.ids[i].tolist())) == full
+
+
 def test_archive_returns_every_record_and_is_the_same_each_time(spark, tmp_path):
     pages = [None, "", "short", "é" * 600, "same" * 400, "same" * 400, "same" * 400, "short"]
     df = spark.createDataFrame([(i, None if i == 1 else f"http://x/{i} \n", h) for i, h in enumerate(pages)],
