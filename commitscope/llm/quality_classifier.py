@@ -91,13 +91,15 @@ def _with_statistics(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality",
           per_class: int = TEXTS_PER_CLASS) -> Discriminant:
     """Fit on about `per_class` labelled documents of either class (0 and 1)."""
-    sample = bounded_sample(labels.select(key, label), key, label, per_class)
-    rows = _with_statistics(docs.join(F.broadcast(sample), key), text, [label]).collect()
+    given = labels.select(F.col(key).alias("key"), F.col(label).alias("label"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sample = texts.join(F.broadcast(bounded_sample(given, "key", "label", per_class)), "key")
+    rows = _with_statistics(sample, "text", ["label"]).collect()
     return fit_discriminant(np.array([r.stats for r in rows]), np.array([r[0] for r in rows]))
 
 
 def score(docs: DataFrame, model: Discriminant, text: str = "text", name: str = "score") -> DataFrame:
-    """`docs` without its text and with `name`, the probability of class 1."""
+    """`docs` without its text and with `name`, the probability of class 1; null texts count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():

@@ -148,8 +148,9 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
 
     Without labelled toxic texts there are no terms, and every text scores low.
     """
-    chosen = bounded_sample(labels.select(key, label), key, label, per_class)
-    sample = docs.join(F.broadcast(chosen), key).select(F.col(text).alias("text"), F.col(label).alias("label")).persist()
+    given = labels.select(F.col(key).alias("key"), F.col(label).alias("label"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sample = texts.join(F.broadcast(bounded_sample(given, "key", "label", per_class)), "key").select("text", "label").persist()
     try:
         sizes = dict(sample.groupBy("label").count().collect())
         toxic = sizes.get(1, 0)

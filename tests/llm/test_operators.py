@@ -234,6 +234,8 @@ def test_classifiers_score_held_out_texts(spark):
     df = spark.createDataFrame([(i, text(i % 4 == 0)) for i in range(200)] + [(900, None), (901, "")], "doc_id bigint, text string")
     labels = spark.range(150).select(F.col("id").alias("doc_id"), (F.col("id") % 4 == 0).cast("int").alias("toxic"),
                                      (F.col("id") % 4 != 0).cast("int").alias("quality"))
+    # columns named like the labels change nothing
+    df = df.withColumns({"quality": F.lit("x"), "toxic": F.lit("x"), "label": F.lit("x"), "key": F.lit("x")})
     good = quality_classifier.score(df, quality_classifier.train(df, labels)).collect()
     mean = toxicity.score(df, toxicity.train(df, labels)).collect()
     assert all(0 <= r.score <= 1 for r in good + mean)
