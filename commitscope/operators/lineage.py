@@ -15,7 +15,6 @@ from commitscope.functions.columns import commit_time, committer_name, full_repo
 from commitscope.session import checkpoint_root
 
 
-
 def branch_points(raw: DataFrame) -> DataFrame:
     """Shas named as a parent more than once: m rows of the sha times n
     parent references to it, both counting repeated rows, kept when > 1.
@@ -121,11 +120,26 @@ def dev_repo_components(raw: DataFrame) -> DataFrame:
     return v.join(sizes, "component").select("id", "name", "kind", "component", "size")
 
 
+def fork_links(raw: DataFrame) -> DataFrame:
+    """Links (`a`, `b`) that connect the same repositories as `fork_points`
+    pairs up: everyone who holds or follows a parent commit is linked to one
+    repository of that commit, so a much-forked commit adds one link per fork."""
+    repo = full_repo("url").alias("repo")
+    holders = raw.where(F.size("parents") > 0).select("sha", repo, F.lit(True).alias("holds"))
+    followers = raw.select(F.explode("parents.sha").alias("sha"), repo, F.lit(False).alias("holds"))
+    around = holders.unionByName(followers).where(F.col("repo").isNotNull()) \
+        .groupBy("sha", "repo").agg(F.max("holds").alias("holds"), F.max(~F.col("holds")).alias("follows"))
+    hubs = around.groupBy("sha").agg(F.min("repo").alias("a"), F.max("repo").alias("_last"),
+                                     F.max("holds").alias("_held"), F.max("follows").alias("_followed")) \
+        .where(F.col("_held") & F.col("_followed") & (F.col("a") != F.col("_last"))).select("sha", "a")
+    return around.join(hubs, "sha").where(F.col("repo") != F.col("a")).select("a", F.col("repo").alias("b")).distinct()
+
+
 def repo_fork_families(raw: DataFrame) -> DataFrame:
     """Repositories grouped by cross-repository parent links (fork points),
     each family named by its smallest repository name."""
     repos = raw.select(full_repo("url").alias("repo")).where(F.col("repo").isNotNull()).distinct()
-    links = fork_points(raw).select(F.col("repo_name").alias("a"), F.col("child_repo_name").alias("b"))
+    links = fork_links(raw)
     labels = connected_labels(links)
     fam = repos.join(labels, repos["repo"] == labels["v"], "left") \
         .select("repo", F.coalesce("label", "repo").alias("family"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitscope.operators.ordered import position_within
@@ -19,6 +19,8 @@ from commitscope.sources.text import text_files
 
 # Every ASCII punctuation character: !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~
 ASCII_PUNCT = r"[!-/:-@\[-`{-~]"
+# Lines whose dots are counted together before sentences are put in order.
+BLOCK_LINES = 10_000
 
 
 def top_words(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -31,25 +33,32 @@ def top_words(lines: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.desc("count"), F.desc("word")).limit(k).select("count", "word")
 
 
-def split_sentences(lines: DataFrame, first: int = 7) -> DataFrame:
+def split_sentences(lines: DataFrame, first: int = 7, block_lines: int = BLOCK_LINES) -> DataFrame:
     """The first `first` sentences of each book: the `.txt` lines in reading
     order joined without separator and split at every dot; the empty piece
-    after a final dot does not count; spaces and tabs trimmed."""
+    after a final dot does not count; spaces and tabs trimmed.
+
+    Dots are first counted in blocks of lines, and only the blocks in which a
+    wanted sentence may begin are put in order."""
     kept = text_files(lines).select("book", "file_name", "line_no", "line",
                                     (F.length("line") - F.length(F.replace(F.col("line"), F.lit("."), F.lit(""))))
-                                    .alias("_dots"))
-    counted = position_within(kept, ["book"], ["file_name", "line_no"], name="_i",
-                              running_sums={"_through": F.col("_dots")})
+                                    .alias("_dots"), F.floor(F.col("line_no") / block_lines).alias("_block"))
+    block = ["book", "file_name", "_block"]
+    earlier = Window.partitionBy("book").orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    opening = kept.groupBy(*block).agg(F.sum("_dots").alias("_n")).select(
+        *block, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy("book")).alias("_total")).where(F.col("_before") < first)
+    counted = position_within(kept.join(opening.drop("_before"), block).drop("_block"), ["book"], ["file_name", "line_no"],
+                              name="_i", running_sums={"_through": F.col("_dots")})
     start = F.col("_through") - F.col("_dots")
     near = counted.where(start < first)
-    pieces = near.select("book", "_i", start.alias("_start"),
+    pieces = near.select("book", "_total", "_i", start.alias("_start"),
                          F.posexplode(F.split("line", r"\.", -1)).alias("_j", "_piece")) \
         .withColumn("_s", F.col("_start") + F.col("_j")).where(F.col("_s") < first)
-    totals = counted.groupBy("book").agg(F.sum("_dots").alias("_total"))
-    grouped = pieces.groupBy("book", "_s").agg(
+    grouped = pieces.groupBy("book", "_total", "_s").agg(
         F.array_sort(F.collect_list(F.struct("_i", "_j", "_piece"))).alias("_parts"))
     text = F.array_join(F.transform("_parts", lambda p: p["_piece"]), "")
-    joined = grouped.join(totals, "book").select("book", "_s", "_total", text.alias("_text"))
+    joined = grouped.select("book", "_s", "_total", text.alias("_text"))
     # the piece after the last dot counts unless it is empty after a dot
     keep = (F.col("_s") < F.col("_total")) | (F.col("_text") != "") | (F.col("_total") == 0)
     return joined.where(keep).select("book", (F.col("_s") + 1).cast("int").alias("sentence_no"),

@@ -34,8 +34,9 @@ def commit_stream(spark: SparkSession, path: str, fmt: str = "parquet", schema=C
     return reader.format(fmt).load(path)
 
 
-def geo_stream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.readStream.schema(GEO).format(fmt).load(path)
+def geo_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Geo events arriving as files, with the options of `commit_stream`."""
+    return commit_stream(spark, path, fmt, GEO, max_files_per_trigger)
 
 
 def feed_stream(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from commitscope.operators.lineage import commit_ancestry_depth
+from commitscope.operators.lineage import commit_ancestry_depth, fork_links, repo_fork_families
 
 
 def plain_depths(parents: dict[str, set[str]]) -> dict[str, tuple[int | None, int]]:
@@ -44,3 +44,16 @@ def test_depths_equal_breadth_first_search(spark, parents):
     raw = spark.createDataFrame(rows + rows[:5], "sha string, parents array<struct<sha:string>>")
     found = {r.sha: (r.depth, r.n_parents) for r in commit_ancestry_depth(raw).collect()}
     assert found == plain_depths(parents)
+
+
+def test_fork_families_link_each_repository_once(spark):
+    urls = {name: f"https://host/repos/{name}/commits/c" for name in ("z/base", "a/fork", "b/fork", "c/alone", "d/x", "e/x")}
+    rows = [("root", urls["z/base"], [("older",)]), ("root", urls["a/fork"], [("older",)]), ("one", urls["c/alone"], [("none",)]),
+            ("two", urls["c/alone"], [("one",)]), ("start", urls["d/x"], []), ("next", urls["e/x"], [("start",)]), ("bad", "no url", [("root",)])]
+    rows += [(f"child{i}", f"https://host/repos/f{i}/fork/commits/c", [("root",)]) for i in range(50)] + [("last", urls["b/fork"], [("root",)])]
+    raw = spark.createDataFrame(rows * 2, "sha string, url string, parents array<struct<sha:string>>")
+    assert fork_links(raw).count() == 52
+    found = {r.repo: (r.family, r.family_size) for r in repo_fork_families(
+        raw.selectExpr("sha", "url", "parents", "named_struct('committer', named_struct('date', timestamp'2020-01-01')) as commit")).collect()}
+    alone = {"c/alone": ("c/alone", 1), "d/x": ("d/x", 1), "e/x": ("e/x", 1)}  # a commit without parents is no fork point
+    assert found == alone | {r: ("a/fork", 53) for r in found.keys() - alone.keys()} and len(found) == 56

@@ -204,6 +204,16 @@ def test_sentences_run_across_lines_and_files(spark):
     assert got == [("b", 1, "One"), ("b", 2, "Two"), ("b", 3, ""), ("b", 4, "Three")]
 
 
+def test_sentences_do_not_depend_on_the_size_of_line_blocks(spark):
+    words = [f"w{i}" + ("." if i % 3 == 0 else "") + (".." if i == 7 else "") for i in range(1, 60)]
+    silent = [("quiet", "a.txt", i, f"no dot {i} ") for i in range(30)]
+    df = book(spark, [("b", f"{i // 20}.txt", i % 20, w) for i, w in enumerate(words)] + silent + [("empty", "a.txt", 0, "")])
+    want = [("b", k + 1, t) for k, t in enumerate("".join(words).split(".")[:7])] \
+        + [("empty", 1, ""), ("quiet", 1, "".join(r[3] for r in silent).strip())]
+    for size in (1, 4, 10_000):
+        assert sorted(tuple(r) for r in text.split_sentences(df, block_lines=size).collect()) == want
+
+
 def test_replace_word_consumes_delimiters(spark):
     df = book(spark, [("b", "a.txt", 1, "i i went, i? it i"), ("b", "a.txt", 2, '"i"')])
     got = [r.line for r in text.replace_word(df).orderBy("line_no").collect()]

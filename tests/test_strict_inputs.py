@@ -22,10 +22,8 @@ FAR = [dt.datetime(2019, 3, 6, 10, tzinfo=dt.timezone.utc), dt.datetime(2199, 6,
 @pytest.mark.parametrize("name", ["daily_commits", "sliding_commit_sizes", "weekly_changes_by_continent",
                                   "daily_repo_summary", "added_then_removed"])
 def test_streams_emit_commits_of_any_date(spark, tmp_path, name):
-    # this pattern runs in pandas, whose times end in 2262
-    far = [t.replace(year=min(t.year, 2260)) for t in FAR] if name == "added_then_removed" else FAR
     rows = [commit(f"{i}{k}", when=t + dt.timedelta(hours=k), files=[("A.java", s, 3)])
-            for i, t in enumerate(far) for k, s in enumerate(["added", "removed"])]
+            for i, t in enumerate(FAR) for k, s in enumerate(["added", "removed"])]
     spark.createDataFrame(rows, COMMIT).write.parquet(str(tmp_path / "repo_commits.parquet"))
     spark.createDataFrame([(r["sha"], r["commit"]["committer"]["date"], "Asia") for r in rows], GEO) \
         .write.parquet(str(tmp_path / "commit_geo.parquet"))
