@@ -20,6 +20,9 @@ HAS_WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[^#*$%&|<>]+"
 # Rows on which running times and rejection rates are measured.
 SAMPLE_ROWS = 500
+# Passes over the sample that make a rule's own time stand out from a job's start, and the least time told apart.
+PASSES = 10
+LEAST_SECONDS = 0.01
 
 
 @dataclass(frozen=True)
@@ -111,18 +114,31 @@ def prose_rules(text: str = "text") -> list[Rule]:
     ]
 
 
-def rule_order(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """`rules` by falling rejections per second, as measured on at most `sample_rows` rows."""
+def _seconds(rows: DataFrame, test: Column) -> float:
+    """Time of a job that evaluates `test` on all rows; the shorter of two runs, since the first compiles it."""
+    took = []
+    for _ in range(2):
+        began = time.perf_counter()
+        rows.agg(F.count_if(test)).first()
+        took.append(time.perf_counter() - began)
+    return min(took)
+
+
+def rule_order(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS, passes: int = PASSES) -> list[Rule]:
+    """`rules` by falling rejections per second, as measured on at most `sample_rows` rows.
+
+    A rule's time is that of `passes` passes over the sample, less the time of
+    a job that tests nothing.  Ties keep their order.
+    """
     sample = docs.limit(sample_rows).persist()
     try:
         if len(rules) < 2 or not sample.count():
             return list(rules)
-        scored = []
-        for i, rule in enumerate(rules):
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-            scored.append((-rejected / (time.perf_counter() - began), i))
-        return [rules[i] for _, i in sorted(scored)]
+        rejected = sample.agg(*[F.count_if(rule.rejects) for rule in rules]).first()
+        often = sample.select("*", F.explode(F.sequence(F.lit(1), F.lit(passes))).alias("_pass"))
+        idle = _seconds(often, F.lit(False))
+        gain = [n and n / max(_seconds(often, rule.rejects) - idle, LEAST_SECONDS) for n, rule in zip(rejected, rules)]
+        return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain[i])]
     finally:
         sample.unpersist()
 

@@ -40,6 +40,15 @@ def test_rules_count_whole_texts(spark):
     assert quality_rules.quality_verdicts(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_rules_that_reject_most_for_their_time_come_first(spark):
+    docs = spark.range(300).select("id", F.lit(1).alias("_pass"))
+    dear = F.aggregate(F.sequence(F.lit(0), F.lit(3000)), F.col("id"), lambda s, x: (s * 31 + x) % 1009) >= 0
+    rules = [quality_rules.Rule("never", F.col("id") < 0), quality_rules.Rule("dear", dear),
+             quality_rules.Rule("cheap", F.col("id") >= 0), quality_rules.Rule("null", F.lit(None).cast("boolean"))]
+    assert [r.name for r in quality_rules.rule_order(docs, rules)] == ["cheap", "dear", "never", "null"]
+    assert quality_rules.rule_order(docs.limit(0), rules) == rules
+
+
 def test_encoding_equals_the_public_encoder_and_decodes_to_the_text(spark):
     with open(vocabulary_path(), "rb") as file:
         coder = byte_bpe.codec(file.read())
