@@ -16,8 +16,10 @@ from commitscope.sources.tables import read_table
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules.quality_verdicts(docs).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules, with their own columns whatever these are called."""
+    names = [f"own{i}" for i in range(len(docs.columns))]
+    verdicts = quality_rules.quality_verdicts(docs.toDF(*names), names[docs.columns.index("text")])
+    return verdicts.where("kept").select(*names).toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
