@@ -86,17 +86,17 @@ def _lines_of_commits(commits: DataFrame, links: DataFrame) -> DataFrame:
     child.  Links to a later or equally old commit are never taken, so lines
     have no loops whatever the data.  Distances to the start of a line double
     each round; settled commits are not joined again, which keeps the keys of
-    every join unique.
+    every join unique.  The joins merge, as in `fork_divergence`.
     """
     taken = links.where("parent_age < age").groupBy("sha").agg(F.max(F.struct("parent_age", "parent")).alias("p")) \
         .groupBy(F.col("p.parent").alias("parent")).agg(F.min("sha").alias("sha"))
-    state = commits.join(taken, "sha", "left").select(
+    state = commits.join(taken.hint("merge"), "sha", "left").select(
         "sha", F.coalesce("parent", "sha").alias("line"), F.col("parent").isNotNull().cast("bigint").alias("at"),
         F.col("parent").isNull().alias("settled")).checkpoint()
     while not state.where("not settled").isEmpty():
         below = state.select(F.col("sha").alias("line"), F.col("line").alias("next"), F.col("at").alias("more"),
                              F.col("settled").alias("done"))
-        moved = state.where("not settled").join(below, "line") \
+        moved = state.where("not settled").join(below.hint("merge"), "line") \
             .select("sha", F.col("next").alias("line"), (F.col("at") + F.col("more")).alias("at"), F.col("done").alias("settled"))
         state = state.where("settled").unionByName(moved).checkpoint()
     return state.drop("settled")
@@ -108,24 +108,26 @@ def fork_divergence(raw: DataFrame) -> DataFrame:
     Whoever has a commit in its history has all older ones on its line too, so
     a history is kept as the highest place per line instead of a set of
     commits.  Rounds follow only links between lines, from the places that
-    the last round added, until none is new.
+    the last round added, until none is new.  Joins on commits and lines merge:
+    a broadcast in each of them would send the history through the driver again
+    and again.
     """
     checkpoint_root(raw.sparkSession)
     age = F.struct(F.coalesce(F.unix_micros(commit_time()), F.lit(0)).alias("time"), "sha")
     commits = raw.groupBy("sha").agg(F.min(age).alias("age")).checkpoint()
-    links = raw.select("sha", F.explode("parents.sha").alias("parent")).distinct().join(commits, "sha") \
-        .join(commits.select(F.col("sha").alias("parent"), F.col("age").alias("parent_age")), "parent")
+    links = raw.select("sha", F.explode("parents.sha").alias("parent")).distinct().join(commits.hint("merge"), "sha") \
+        .join(commits.select(F.col("sha").alias("parent"), F.col("age").alias("parent_age")).hint("merge"), "parent")
     places = _lines_of_commits(commits, links)
     ends = places.select(F.col("sha").alias("parent"), F.col("line").alias("to_line"), F.col("at").alias("to_at"))
-    crossing = links.select("sha", "parent").join(places, "sha").join(ends, "parent") \
+    crossing = links.select("sha", "parent").join(places.hint("merge"), "sha").join(ends.hint("merge"), "parent") \
         .where("line <> to_line or to_at > at").groupBy("line", "at", "to_line").agg(F.max("to_at").alias("to_at")).checkpoint()
 
     pairs = fork_points(raw).select("repo_name", "child_repo_name").checkpoint()
     wanted = pairs.select(F.explode(F.array("repo_name", "child_repo_name")).alias("repo")).distinct()
-    known = raw.select(full_repo("url").alias("repo"), "sha").join(wanted, "repo").join(places, "sha") \
+    known = raw.select(full_repo("url").alias("repo"), "sha").join(wanted, "repo").join(places.hint("merge"), "sha") \
         .groupBy("repo", "line").agg(F.max("at").alias("top")).withColumn("before", F.lit(-1).cast("bigint")).checkpoint()
     while not (grown := known.where("top > before")).isEmpty():
-        reached = grown.join(crossing, "line").where("at > before and at <= top") \
+        reached = grown.join(crossing.hint("merge"), "line").where("at > before and at <= top") \
             .select("repo", F.col("to_line").alias("line"), F.col("to_at").alias("top"), F.lit(-1).cast("bigint").alias("before"))
         # what was known before this round is settled; only higher places go on
         known = known.select("repo", "line", "top", F.col("top").alias("before")).unionByName(reached) \
@@ -134,7 +136,7 @@ def fork_divergence(raw: DataFrame) -> DataFrame:
     sizes = known.groupBy("repo").agg(F.sum(F.col("top") + 1).alias("n"))
     parent = known.select(F.col("repo").alias("repo_name"), "line", F.col("top").alias("parent_top"))
     child = known.select(F.col("repo").alias("child_repo_name"), "line", F.col("top").alias("child_top"))
-    shared = pairs.join(parent, "repo_name").join(child, ["child_repo_name", "line"]) \
+    shared = pairs.join(parent, "repo_name").join(child.hint("merge"), ["child_repo_name", "line"]) \
         .groupBy("repo_name", "child_repo_name").agg(F.sum(F.least("parent_top", "child_top") + 1).alias("shared"))
     return shared.join(sizes.select(F.col("repo").alias("repo_name"), F.col("n").alias("parent_n")), "repo_name") \
         .join(sizes.select(F.col("repo").alias("child_repo_name"), F.col("n").alias("child_n")), "child_repo_name") \

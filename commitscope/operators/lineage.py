@@ -33,7 +33,8 @@ def fork_points(raw: DataFrame) -> DataFrame:
     Parent side: rows with parents and a repository; child side: each parent
     reference of a row with a repository.  Before they are joined, repeated
     rows leave the parent side, and the child side keeps the earliest child
-    per parent and repository.
+    per parent and repository.  Both still grow with the commits, so they merge
+    and neither is broadcast.
     """
     parent = raw.where(F.size("parents") > 0) \
         .select(F.col("sha").alias("parent_sha"), full_repo("url").alias("repo_name")) \
@@ -42,7 +43,7 @@ def fork_points(raw: DataFrame) -> DataFrame:
                        commit_time().alias("child_ts"), F.explode("parents.sha").alias("parent_sha")) \
         .where(F.col("child_repo_name").isNotNull()) \
         .groupBy("parent_sha", "child_repo_name").agg(F.min(F.struct("child_ts", "child_sha")).alias("c"))
-    links = child.join(parent, "parent_sha").where(F.col("repo_name") != F.col("child_repo_name"))
+    links = child.join(parent.hint("merge"), "parent_sha").where(F.col("repo_name") != F.col("child_repo_name"))
     best = links.groupBy("repo_name", "child_repo_name").agg(
         F.min(F.struct("c.child_ts", "c.child_sha", "parent_sha")).alias("b"))
     return best.select("repo_name", "child_repo_name", F.col("b.parent_sha").alias("parent_sha"),

@@ -10,6 +10,7 @@ import pytest
 
 from commitscope.jobs import find_job
 from commitscope.operators import history
+from commitscope.plans import physical_plan
 from tests.conftest import data_root
 
 HEADER = re.compile(r"@@ -([0-9]+)(?:,[0-9]+)? \+([0-9]+)(?:,[0-9]+)? @@")
@@ -82,3 +83,24 @@ def test_divergence_of_tangled_histories(spark):
     want = {(a, b, len(histories[b] - histories[a]), len(histories[a] - histories[b]), len(histories[a] & histories[b]))
             for a, b in pairs}
     assert {tuple(r) for r in history.fork_divergence(raw).collect()} == want
+
+
+def test_divergence_never_broadcasts_commits(spark, monkeypatch):
+    """Only tables with few rows per repository may pass through the driver, even where all are small."""
+    rows = [(f"{i:02}", _url("o/b" if i > 12 and i % 2 else "o/a", f"{i:02}"), None, [(f"{p:02}",) for p in {i - 1, i - 2} if p >= 0], [])
+            for i in range(24)]
+    raw = spark.createDataFrame(rows, COMMIT)
+    ran, checkpoint = [], type(raw).checkpoint
+
+    def recorded(df, *args, **options):
+        kept = checkpoint(df, *args, **options)
+        ran.append(physical_plan(df))
+        return kept
+
+    monkeypatch.setattr(type(raw), "checkpoint", recorded)
+    result = history.fork_divergence(raw)
+    assert {tuple(r) for r in result.collect()} == {("o/a", "o/b", 1, 0, 23), ("o/b", "o/a", 0, 1, 23)}
+    joins = re.findall(r"(SortMergeJoin|BroadcastHashJoin)(?:\(skew=true\))? \[([^]]*)\]", "\n".join([*ran, physical_plan(result)]))
+    by = {how: {re.sub(r"#\d+L?", "", keys) for name, keys in joins if name == how} for how in ("SortMergeJoin", "BroadcastHashJoin")}
+    assert {"sha", "parent", "line", "parent_sha"} <= by["SortMergeJoin"]
+    assert by["BroadcastHashJoin"] <= {"repo", "repo_name", "child_repo_name"}
